@@ -1,0 +1,223 @@
+"""Per-page extraction of stored game pages, run inside Spark tasks.
+
+A page is parsed once into a light element tree with the standard library's
+``html.parser`` (tolerant of truncated and malformed pages). Elements are then
+located by simple child-step paths such as ``div[3]/div/h6`` below the page
+root ``//*[@id="container"]/div``. This module is a per-row helper: Spark
+selects, partitions and explodes the pages; nothing here sees more than one
+page at a time.
+"""
+
+from __future__ import annotations
+
+import re
+from html.parser import HTMLParser
+
+from courtbook.shipping import ship_by_value
+
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
+         "source", "track", "wbr"}
+_STEP = re.compile(r"^([a-zA-Z0-9*]+)(?:\[(\d+)\])?$")
+
+
+class Element:
+    __slots__ = ("tag", "attrs", "children", "parent")
+
+    def __init__(self, tag: str, attrs: dict, parent: "Element | None"):
+        self.tag = tag
+        self.attrs = attrs
+        self.children: list = []
+        self.parent = parent
+
+    def elements(self) -> list["Element"]:
+        return [c for c in self.children if isinstance(c, Element)]
+
+    def text(self) -> str:
+        parts: list[str] = []
+        stack = [self]
+        out = parts.append
+        while stack:
+            node = stack.pop()
+            if isinstance(node, str):
+                out(node)
+            else:
+                stack.extend(reversed(node.children))
+        return "".join(parts)
+
+    def iter(self, tag: str):
+        """Descendants with the tag, in document order."""
+        stack = list(reversed(self.children))
+        while stack:
+            node = stack.pop()
+            if isinstance(node, Element):
+                if node.tag == tag:
+                    yield node
+                stack.extend(reversed(node.children))
+
+
+class _TreeBuilder(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.root = Element("#document", {}, None)
+        self.current = self.root
+
+    def handle_starttag(self, tag, attrs):
+        node = Element(tag, dict(attrs), self.current)
+        self.current.children.append(node)
+        if tag not in _VOID:
+            self.current = node
+
+    def handle_startendtag(self, tag, attrs):
+        self.current.children.append(Element(tag, dict(attrs), self.current))
+
+    def handle_endtag(self, tag):
+        node = self.current
+        while node is not None and node.tag != tag:
+            node = node.parent
+        if node is not None and node.parent is not None:
+            self.current = node.parent
+
+    def handle_data(self, data):
+        self.current.children.append(data)
+
+
+def parse_html(html: str) -> Element:
+    builder = _TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    return builder.root
+
+
+def find_by_id(root: Element, element_id: str) -> Element | None:
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        if node.attrs.get("id") == element_id:
+            return node
+        stack.extend(reversed(node.elements()))
+    return None
+
+
+def select(nodes: list[Element], path: str) -> list[Element]:
+    """Evaluate child steps ``tag`` or ``tag[n]`` (1-based among same-tag siblings)."""
+    for step in [s for s in path.split("/") if s]:
+        m = _STEP.match(step)
+        if not m:
+            raise ValueError(f"unsupported path step {step!r}")
+        tag, index = m.group(1), m.group(2)
+        found = []
+        for node in nodes:
+            same = [c for c in node.elements() if tag == "*" or c.tag == tag]
+            if index is None:
+                found.extend(same)
+            elif int(index) <= len(same):
+                found.append(same[int(index) - 1])
+        nodes = found
+    return nodes
+
+
+def page_root(root: Element, root_id: str) -> list[Element]:
+    """The elements matched by ``//*[@id=root_id]/div``."""
+    container = find_by_id(root, root_id)
+    return [] if container is None else [c for c in container.elements() if c.tag == "div"]
+
+
+def first_text(bases: list[Element], path: str) -> str | None:
+    found = select(bases, path)
+    return found[0].text() if found else None
+
+
+def play_cells(bases: list[Element], path: str) -> list[dict]:
+    """Every ``<td>`` of the plays body in page order with its ``<li>`` texts (not stripped)."""
+    found = select(bases, path)
+    if not found:
+        return []
+    cells = []
+    for pos, td in enumerate(found[0].iter("td")):
+        items = list(td.iter("li"))
+        if len(items) == 3:
+            home, clock, away = (li.text() for li in items)
+        else:
+            home = clock = away = None
+        cells.append({"pos": pos, "n_items": len(items), "home": home, "clock": clock, "away": away})
+    return cells
+
+
+def _grid(rows: list[Element]) -> list[list[str]]:
+    """Expand rowspan/colspan of header rows into a rectangular grid of texts."""
+    grid: dict[tuple[int, int], str] = {}
+    width = 0
+    for r, tr in enumerate(rows):
+        c = 0
+        for cell in [e for e in tr.elements() if e.tag in ("th", "td")]:
+            while (r, c) in grid:
+                c += 1
+            text = cell.text().strip()
+            rs = _int_attr(cell.attrs.get("rowspan"))
+            cs = _int_attr(cell.attrs.get("colspan"))
+            for dr in range(rs):
+                for dc in range(cs):
+                    grid[(r + dr, c + dc)] = text
+            c += cs
+            width = max(width, c)
+        width = max(width, max((k[1] + 1 for k in grid if k[0] == r), default=0))
+    return [[grid.get((r, c), "") for c in range(width)] for r in range(len(rows))]
+
+
+def _int_attr(value) -> int:
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return 1
+
+
+def box_table(container: Element) -> dict | None:
+    """First ``<table>`` under a container: flattened headers and body rows of cell texts."""
+    table = next(container.iter("table"), None)
+    if table is None:
+        return None
+    thead = next(table.iter("thead"), None)
+    header_rows = list(thead.iter("tr")) if thead is not None else []
+    headers: list[str] = []
+    if header_rows:
+        grid = _grid(header_rows)
+        top, sub = grid[0], grid[-1]
+        seen: dict[tuple[str, str], int] = {}
+        for t, s in zip(top, sub):
+            n = seen.get((t, s), 0)
+            seen[(t, s)] = n + 1
+            low = s if n == 0 else f"{s}.{n}"
+            headers.append((t if t == low else f"{t} {low}").strip())
+    tbody = next(table.iter("tbody"), None)
+    body_rows = list(tbody.iter("tr")) if tbody is not None else []
+    rows = []
+    for tr in body_rows:
+        cells = []
+        for cell in [e for e in tr.elements() if e.tag in ("th", "td")]:
+            cells.extend([cell.text().strip()] * _int_attr(cell.attrs.get("colspan")))
+        rows.append(cells)
+    return {"headers": headers, "rows": rows}
+
+
+def extract_page(html: str | None, root_id: str, parts: dict) -> dict:
+    """Extract the requested parts of one page.
+
+    ``parts`` maps an output name to ``("text", path)``, ``("cells", path)`` or
+    ``("table", path)``.
+    """
+    out: dict = {name: None for name in parts}
+    if not html:
+        return out
+    bases = page_root(parse_html(html), root_id)
+    for name, (kind, path) in parts.items():
+        if kind == "text":
+            out[name] = first_text(bases, path)
+        elif kind == "cells":
+            out[name] = play_cells(bases, path)
+        elif kind == "table":
+            found = select(bases, path)
+            out[name] = box_table(found[0]) if found else None
+    return out
+
+
+ship_by_value(__name__)
