@@ -25,20 +25,23 @@ from courtbook.functions.text import clean_text
 PLAY_LOG_COLUMNS = ["game_id", "game_date", "seq", "period", "period_no", "event_no", "clock",
                     "clock_s", "side", "team_id", "player", "action", "sub", "note", "parse_error"]
 
-RAW_PAYLOAD = ["msg_id", "received_at", "home_text", "clock", "away_text"]
+# Winner order: received_at, then msg_id, then the payload itself.
+RAW_PAYLOAD = ["received_at", "msg_id", "home_text", "clock", "away_text"]
 
 
 def feed_winners(play_feed: DataFrame) -> DataFrame:
     """The winning delivery of every event key ``(game_id, period, event_no)``.
 
-    The latest ``received_at`` wins, ties to the larger ``msg_id``. Rows with a
+    The latest ``received_at`` wins, ties to the larger ``msg_id``; deliveries
+    equal in both are ordered by their texts and clock (nulls lowest) so the
+    choice never depends on partitioning. Rows with a
     null period cannot be placed and are left out (see :func:`feed_quarantine`).
     ``max_by`` aggregates partially before the shuffle, so redeliveries of a hot
     game collapse on the map side.
     """
     ranked = (play_feed.where(F.col("period").isNotNull())
               .groupBy("game_id", "period", "event_no")
-              .agg(F.max_by(F.struct(*RAW_PAYLOAD), F.struct("received_at", "msg_id")).alias("w")))
+              .agg(F.max(F.struct(*RAW_PAYLOAD)).alias("w")))
     return ranked.select("game_id", "period", "event_no", *[F.col(f"w.{c}").alias(c) for c in RAW_PAYLOAD])
 
 

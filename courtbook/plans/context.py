@@ -36,6 +36,14 @@ class JobContext:
     def feed_plays(self) -> DataFrame:
         return P.feed_play_log(self.t.play_feed, self.schedule)
 
+    @cached_property
+    def parsed_box_pages(self) -> DataFrame:
+        """Chosen box pages parsed once and checkpointed, so later branches reuse them."""
+        from courtbook.operators.season import parsed_box_pages
+        from courtbook.session import work_dir
+        work_dir(self.spark)
+        return parsed_box_pages(self.t.game_pages).checkpoint(eager=True)
+
     @cached_property
     def player_totals(self) -> DataFrame:
         """Player-report TOTAL rows (unordered)."""

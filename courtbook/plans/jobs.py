@@ -118,3 +118,196 @@ def season_player_totals(spark: SparkSession, folder: str) -> DataFrame:
 def top_scorers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten leading scorers of each season, ties kept."""
     return R.top_scorers(season_player_totals(spark, folder))
+
+
+# ---- results and score flow ------------------------------------------------
+
+from courtbook.operators import results as RS  # noqa: E402
+from courtbook.operators import timeline as TL  # noqa: E402
+from courtbook.operators import lineups as LU  # noqa: E402
+from courtbook.operators import audits as AU  # noqa: E402
+from courtbook.operators import season as SE  # noqa: E402
+
+
+def _results(ctx: JobContext) -> DataFrame:
+    return RS.game_results(ctx.plays, ctx.schedule)
+
+
+def game_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Final score, winner and overtime of every game, from the commentary."""
+    return _results(JobContext(spark, folder))
+
+
+def team_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Season standings with wins, losses, points and rank."""
+    ctx = JobContext(spark, folder)
+    return RS.team_standings(_results(ctx), ctx.schedule)
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """Season series between every pair of teams that met."""
+    ctx = JobContext(spark, folder)
+    return RS.head_to_head(_results(ctx), ctx.schedule)
+
+
+def home_away_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away records of each team per season."""
+    ctx = JobContext(spark, folder)
+    return RS.home_away_splits(_results(ctx), ctx.schedule)
+
+
+def quarter_scoring_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Average points scored and conceded per period by each team and season."""
+    ctx = JobContext(spark, folder)
+    return RS.quarter_scoring_profile(R.team_report(ctx.plays, ordered=False), ctx.schedule)
+
+
+def score_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Running score of every game after each scoring play."""
+    return TL.score_timeline(JobContext(spark, folder).plays)
+
+
+def lead_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Lead changes and ties in every game."""
+    return TL.lead_changes(TL.score_timeline(JobContext(spark, folder).plays))
+
+
+def largest_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each side's largest lead in every game and when it was first reached."""
+    return TL.largest_leads(TL.score_timeline(JobContext(spark, folder).plays))
+
+
+def scoring_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The longest unanswered scoring run in every game."""
+    return TL.scoring_runs(TL.score_timeline(JobContext(spark, folder).plays))
+
+
+def second_chance_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Points after a team's own offensive rebounds, per game and period."""
+    return TL.second_chance_points(JobContext(spark, folder).plays)
+
+
+def scoring_by_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per team in each minute of game time."""
+    return TL.scoring_by_minute(JobContext(spark, folder).plays)
+
+
+# ---- lineups, stints, assists, streaks -------------------------------------
+
+def on_court_stints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's continuous stretches on court."""
+    return LU.on_court_stints(JobContext(spark, folder).plays)
+
+
+def lineup_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
+    """Points scored and allowed by each five-player unit."""
+    return LU.lineup_plus_minus(JobContext(spark, folder).plays)
+
+
+def player_on_off(spark: SparkSession, folder: str) -> DataFrame:
+    """Team margin with each player on and off court, per game."""
+    ctx = JobContext(spark, folder)
+    return LU.player_on_off(ctx.player_totals, ctx.plays)
+
+
+def assist_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Passer and scorer pairs per season."""
+    ctx = JobContext(spark, folder)
+    return LU.assist_pairs(ctx.plays, ctx.schedule)
+
+
+def player_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of consecutive ten-point games per player and season."""
+    ctx = JobContext(spark, folder)
+    return LU.player_streaks(ctx.player_totals, ctx.schedule)
+
+
+# ---- audits ------------------------------------------------------------------
+
+def feed_redelivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each game's feed was repeated, duplicated or corrected."""
+    return AU.feed_redelivery_audit(JobContext(spark, folder).t.play_feed)
+
+
+def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed messages that arrived more than four hours after tip-off."""
+    ctx = JobContext(spark, folder)
+    return AU.late_messages(ctx.t.play_feed, ctx.schedule)
+
+
+def parse_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and messages that could not be parsed or placed, by game and kind."""
+    ctx = JobContext(spark, folder)
+    return AU.parse_error_report(ctx.plays, ctx.t.play_feed)
+
+
+def unknown_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions outside the known vocabulary."""
+    return AU.unknown_actions(JobContext(spark, folder).plays)
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Player names written in more than one way."""
+    return AU.name_variants(JobContext(spark, folder).t.play_feed)
+
+
+def name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Names used by players of different teams in a season."""
+    ctx = JobContext(spark, folder)
+    return AU.name_collisions(ctx.plays, ctx.schedule)
+
+
+def foul_outs(spark: SparkSession, folder: str) -> DataFrame:
+    """Players who fouled out, and when."""
+    return AU.foul_outs(JobContext(spark, folder).plays_full)
+
+
+def substitution_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Players whose substitutions do not alternate IN and OUT."""
+    return AU.substitution_audit(JobContext(spark, folder).plays)
+
+
+def clock_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays whose clock runs backwards against play order."""
+    return AU.clock_order_audit(JobContext(spark, folder).plays)
+
+
+def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources available for every game and whether it can be reported."""
+    ctx = JobContext(spark, folder)
+    return AU.coverage_report(ctx.schedule, ctx.t.game_pages, ctx.t.play_feed)
+
+
+# ---- season box tables --------------------------------------------------------
+
+def season_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar-year label of every season from its games' page dates."""
+    ctx = JobContext(spark, folder)
+    return SE.season_labels(PG.game_headers(ctx.t.game_pages, ctx.t.teams), ctx.schedule)
+
+
+def _season_box(ctx: JobContext) -> DataFrame:
+    return SE.season_box_table(ctx.parsed_box_pages, ctx.schedule)
+
+
+def season_box_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Season table of published player box scores from every game's box page."""
+    return _season_box(JobContext(spark, folder))
+
+
+def season_completeness_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each season's box-score table is complete enough to publish."""
+    ctx = JobContext(spark, folder)
+    return SE.season_completeness_gate(_season_box(ctx), ctx.t.seasons)
+
+
+def box_score_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Published box-score text as typed numbers per player and game."""
+    return SE.box_score_typed(_season_box(JobContext(spark, folder)))
+
+
+def box_score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the published box score disagrees with the commentary's totals."""
+    ctx = JobContext(spark, folder)
+    typed = SE.box_score_typed(_season_box(ctx))
+    return SE.box_score_reconciliation(ctx.player_totals, typed, ctx.t.teams)
