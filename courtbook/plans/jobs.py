@@ -311,3 +311,72 @@ def box_score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     ctx = JobContext(spark, folder)
     typed = SE.box_score_typed(_season_box(ctx))
     return SE.box_score_reconciliation(ctx.player_totals, typed, ctx.t.teams)
+
+
+# ---- ratings, sketches, similarity -----------------------------------------
+
+from courtbook.operators import ratings as RT  # noqa: E402
+from courtbook.operators import approx as AP  # noqa: E402
+from courtbook.operators import similarity as SM  # noqa: E402
+
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Elo team ratings per league, updated game by game in date order."""
+    ctx = JobContext(spark, folder)
+    return RT.elo_ratings(_results(ctx), ctx.schedule, ctx.t.teams)
+
+
+def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares point-margin team ratings per season."""
+    ctx = JobContext(spark, folder)
+    return RT.massey_ratings(_results(ctx), ctx.schedule)
+
+
+def win_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-walk rank of teams on the season's who-beat-whom graph."""
+    ctx = JobContext(spark, folder)
+    return RT.win_graph_rank(_results(ctx), ctx.schedule)
+
+
+def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct players per season."""
+    ctx = JobContext(spark, folder)
+    return AP.approx_distinct_players(ctx.plays, ctx.schedule)
+
+
+def approx_points_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distribution of player points per game per season."""
+    ctx = JobContext(spark, folder)
+    return AP.approx_points_quantiles(ctx.player_totals, ctx.schedule)
+
+
+def approx_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of repeated-delivery lag per game."""
+    return AP.approx_delivery_lag(JobContext(spark, folder).t.play_feed)
+
+
+def player_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Five most similar player-seasons of every player-season."""
+    return SM.player_similarity(season_player_totals(spark, folder))
+
+
+# ---- models ------------------------------------------------------------------
+
+from courtbook.operators import models as ML  # noqa: E402
+
+
+def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Home win probability at every play, learned on training games and applied to all."""
+    ctx = JobContext(spark, folder)
+    return ML.win_probability_model(ctx.plays, _results(ctx))
+
+
+def shot_make_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each shot attempt is made, learned on training games."""
+    ctx = JobContext(spark, folder)
+    return ML.shot_make_model(ctx.plays, ctx.schedule)
+
+
+def player_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Playing roles of player-seasons by clustering per-game profiles."""
+    return ML.player_role_clusters(season_player_totals(spark, folder))
