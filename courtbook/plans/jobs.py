@@ -380,3 +380,14 @@ def shot_make_model(spark: SparkSession, folder: str) -> DataFrame:
 def player_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Playing roles of player-seasons by clustering per-game profiles."""
     return ML.player_role_clusters(season_player_totals(spark, folder))
+
+
+# ---- export ------------------------------------------------------------------
+
+from courtbook.operators import export as EX  # noqa: E402
+
+
+def wide_play_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The play log in the wide sheet form with '-' for empty cells."""
+    ctx = JobContext(spark, folder)
+    return EX.wide_play_log(ctx.plays, ctx.t.teams)
