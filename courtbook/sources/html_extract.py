@@ -1,7 +1,7 @@
 """Per-page extraction of stored game pages, run inside Spark tasks.
 
-A page is parsed once into a light element tree with the standard library's
-``html.parser`` (tolerant of truncated and malformed pages). Elements are then
+A page is parsed once into a light element tree by a regular-expression
+tokenizer (tolerant of truncated and malformed pages). Elements are then
 located by simple child-step paths such as ``div[3]/div/h6`` below the page
 root ``//*[@id="container"]/div``. This module is a per-row helper: Spark
 selects, partitions and explodes the pages; nothing here sees more than one
@@ -11,7 +11,7 @@ page at a time.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 from courtbook.shipping import ship_by_value
 
@@ -55,37 +55,52 @@ class Element:
                 stack.extend(reversed(node.children))
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
-        self.current = self.root
-
-    def handle_starttag(self, tag, attrs):
-        node = Element(tag, dict(attrs), self.current)
-        self.current.children.append(node)
-        if tag not in _VOID:
-            self.current = node
-
-    def handle_startendtag(self, tag, attrs):
-        self.current.children.append(Element(tag, dict(attrs), self.current))
-
-    def handle_endtag(self, tag):
-        node = self.current
-        while node is not None and node.tag != tag:
-            node = node.parent
-        if node is not None and node.parent is not None:
-            self.current = node.parent
-
-    def handle_data(self, data):
-        self.current.children.append(data)
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"                                   # comment
+    r"|<![^>]*>|<\?[^>]*>"                                  # doctype, processing instruction
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(/?)>"  # start or end tag
+    r"|([^<]+|<)",                                           # text (a lone '<' is text)
+    re.S)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+
+
+def _attrs(text: str) -> dict:
+    out = {}
+    for m in _ATTR.finditer(text):
+        value = m.group(2)
+        if value is None:
+            value = ""
+        elif value[:1] in ("'", '"'):
+            value = value[1:-1]
+        out[m.group(1).lower()] = unescape(value) if "&" in value else value
+    return out
 
 
 def parse_html(html: str) -> Element:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+    """Build the element tree of a page; tolerant of unclosed and stray tags and of truncation."""
+    root = Element("#document", {}, None)
+    current = root
+    for m in _TOKEN.finditer(html):
+        text = m.group(5)
+        if text is not None:
+            current.children.append(unescape(text) if "&" in text else text)
+            continue
+        tag = m.group(2)
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if m.group(1):
+            node = current
+            while node is not None and node.tag != tag:
+                node = node.parent
+            if node is not None and node.parent is not None:
+                current = node.parent
+            continue
+        node = Element(tag, _attrs(m.group(3)) if m.group(3).strip() else {}, current)
+        current.children.append(node)
+        if tag not in _VOID and not m.group(4):
+            current = node
+    return root
 
 
 def find_by_id(root: Element, element_id: str) -> Element | None:

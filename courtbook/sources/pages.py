@@ -79,7 +79,10 @@ def extract_pages(pages: DataFrame, parts: dict[str, tuple[str, str]], keep: lis
     """
     spark_fields = []
     arrow_fields = []
-    source = pages.select(*keep, "html")
+    # Parsing is Python CPU work on few, large rows: spread it over every core
+    # rather than letting the (compressed, small) shuffle size decide.
+    parallelism = pages.sparkSession.sparkContext.defaultParallelism
+    source = pages.select(*keep, "html").repartition(parallelism, "game_id")
     for c in keep:
         spark_fields.append(f"`{c}` {source.schema[c].dataType.simpleString()}")
     for name, (kind, _) in parts.items():
