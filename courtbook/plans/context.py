@@ -38,11 +38,10 @@ class JobContext:
 
     @cached_property
     def parsed_box_pages(self) -> DataFrame:
-        """Chosen box pages parsed once and checkpointed, so later branches reuse them."""
+        """Chosen box pages parsed once and stored, so later branches reuse them."""
         from courtbook.operators.season import parsed_box_pages
-        from courtbook.session import work_dir
-        work_dir(self.spark)
-        return parsed_box_pages(self.t.game_pages).checkpoint(eager=True)
+        from courtbook.session import materialize
+        return materialize(parsed_box_pages(self.t.game_pages), "box-pages")
 
     @cached_property
     def player_totals(self) -> DataFrame:

@@ -71,3 +71,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
         return f"{base}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a new Parquet folder under the working folder and read it back.
+
+    Cuts the lineage (later branches and retries read the files instead of
+    recomputing), and unlike an RDD checkpoint computes the input only once.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
