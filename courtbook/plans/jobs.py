@@ -391,3 +391,11 @@ def wide_play_log(spark: SparkSession, folder: str) -> DataFrame:
     """The play log in the wide sheet form with '-' for empty cells."""
     ctx = JobContext(spark, folder)
     return EX.wide_play_log(ctx.plays, ctx.t.teams)
+
+
+from courtbook.operators import efficiency as EF  # noqa: E402
+
+
+def team_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Possessions, pace and points scored and allowed per 100 possessions, per team and game."""
+    return EF.team_efficiency(JobContext(spark, folder).plays)

@@ -68,3 +68,20 @@ def test_assist_pairs(ctx, plays):
 def test_on_court_stints(ctx, plays):
     got = {tuple(r) for r in LU.on_court_stints(ctx.plays).collect()}
     assert got == brute.stints(plays)
+
+
+def test_team_efficiency(ctx, plays):
+    from courtbook.operators.efficiency import team_efficiency
+    got = {(r.game_id, r.side): (r.points, r.possessions) for r in team_efficiency(ctx.plays).collect()}
+    acc = {}
+    for p in plays:
+        if not brute.countable(p) or p["side"] is None:
+            continue
+        a = acc.setdefault((p["game_id"], p["side"]), [0, 0, 0, 0, 0])
+        a[0] += brute.points(p)
+        a[1] += p["action"] in ("2점슛성공", "덩크슛성공", "2점슛시도", "3점슛성공", "3점슛시도")
+        a[2] += p["action"] in ("자유투성공", "자유투시도")
+        a[3] += p["action"] == "공격리바운드"
+        a[4] += p["action"] == "턴오버"
+    expected = {k: (v[0], round(v[1] + 0.44 * v[2] - v[3] + v[4], 2)) for k, v in acc.items()}
+    assert got == expected
