@@ -15,9 +15,13 @@ from courtbook.sources.tables import Tables
 class JobContext:
     """Tables of one data folder and the frames most jobs derive from them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, store_plays: bool = False):
+        """``store_plays``: write the play log once to the work folder and read it back, for jobs
+        that consume it in several branches (its text normalisation is not deterministic in
+        Spark's eyes, so identical branches would otherwise each rebuild it)."""
         self.spark = spark
         self.folder = folder
+        self.store_plays = store_plays
         self.t = Tables(spark, folder)
 
     @cached_property
@@ -30,7 +34,11 @@ class JobContext:
 
     @cached_property
     def plays(self) -> DataFrame:
-        return self.plays_full.select(*P.PLAY_LOG_COLUMNS)
+        plays = self.plays_full.select(*P.PLAY_LOG_COLUMNS)
+        if self.store_plays:
+            from courtbook.session import materialize
+            plays = materialize(plays, "plays")
+        return plays
 
     @cached_property
     def feed_plays(self) -> DataFrame:

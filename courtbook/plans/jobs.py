@@ -88,15 +88,18 @@ def plus_minus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leading_scorer(plays: DataFrame) -> DataFrame:
-    """One-row frame with the name of the player with most points overall (ties to the smaller name)."""
-    totals = (R.countable_plays(plays).groupBy("player").agg(F.sum("points").alias("pts")))
-    w = Window.orderBy(F.desc("pts"), "player")
-    return totals.withColumn("r", F.row_number().over(w)).where(F.col("r") == 1).select("player")
+    """One-row frame with the name of the player with most points overall (ties to the smaller name).
+
+    Two global aggregates (partially aggregated), so no single-partition window.
+    """
+    totals = R.countable_plays(plays).groupBy("player").agg(F.sum("points").alias("pts"))
+    best = totals.agg(F.max("pts").alias("pts"))  # exactly one row
+    return totals.join(F.broadcast(best), "pts").agg(F.min("player").alias("player"))
 
 
 def player_range_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The leading scorer's totals over the default clock range (1Q 10:00 to 4Q 00:00) in every game."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     cond = R.range_filter()
     rows = R.countable_plays(ctx.plays).where(cond).join(leading_scorer(ctx.plays), "player")
     agg = rows.groupBy("game_id", "team_id", "player").agg(*R.box_sum_exprs())
@@ -140,19 +143,19 @@ def game_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Season standings with wins, losses, points and rank."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     return RS.team_standings(_results(ctx), ctx.schedule)
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """Season series between every pair of teams that met."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     return RS.head_to_head(_results(ctx), ctx.schedule)
 
 
 def home_away_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Home and away records of each team per season."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     return RS.home_away_splits(_results(ctx), ctx.schedule)
 
 
@@ -201,12 +204,12 @@ def on_court_stints(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineup_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
     """Points scored and allowed by each five-player unit."""
-    return LU.lineup_plus_minus(JobContext(spark, folder).plays)
+    return LU.lineup_plus_minus(JobContext(spark, folder, store_plays=True).plays)
 
 
 def player_on_off(spark: SparkSession, folder: str) -> DataFrame:
     """Team margin with each player on and off court, per game."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     return LU.player_on_off(ctx.player_totals, ctx.plays)
 
 
@@ -237,7 +240,7 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Plays and messages that could not be parsed or placed, by game and kind."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     return AU.parse_error_report(ctx.plays, ctx.t.play_feed)
 
 
@@ -308,7 +311,7 @@ def box_score_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where the published box score disagrees with the commentary's totals."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     typed = SE.box_score_typed(_season_box(ctx))
     return SE.box_score_reconciliation(ctx.player_totals, typed, ctx.t.teams)
 
@@ -334,7 +337,7 @@ def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def win_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Random-walk rank of teams on the season's who-beat-whom graph."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     return RT.win_graph_rank(_results(ctx), ctx.schedule)
 
 
@@ -367,7 +370,7 @@ from courtbook.operators import models as ML  # noqa: E402
 
 def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     """Home win probability at every play, learned on training games and applied to all."""
-    ctx = JobContext(spark, folder)
+    ctx = JobContext(spark, folder, store_plays=True)
     return ML.win_probability_model(ctx.plays, _results(ctx))
 
 
