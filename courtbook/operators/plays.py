@@ -50,6 +50,14 @@ def feed_quarantine(play_feed: DataFrame) -> DataFrame:
     return play_feed.where(F.col("period").isNull())
 
 
+def strict_checked(plays: DataFrame) -> DataFrame:
+    """Fail the job on the first play with a parse error instead of flagging it."""
+    return plays.withColumn("parse_error", F.when(
+        F.col("parse_error").isNotNull(),
+        F.raise_error(F.concat(F.lit("unparsable play: "), F.col("game_id"), F.lit(" "),
+                               F.col("parse_error")))).otherwise(F.col("parse_error")).cast("string"))
+
+
 def parse_raw_plays(raw: DataFrame, cell_ok: str | None = None) -> DataFrame:
     """Parse raw ``home_text``/``clock``/``away_text`` into the play columns.
 
@@ -157,12 +165,19 @@ def page_play_log(game_pages: DataFrame, schedule: DataFrame, play_feed: DataFra
 FULL_EXTRA_COLUMNS = ["text", "fouled_out", "msg_id", "received_at"]
 
 
-def play_log_full(play_feed: DataFrame, game_pages: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Feed and page play logs together, with helper columns."""
+def play_log_full(play_feed: DataFrame, game_pages: DataFrame, schedule: DataFrame,
+                  include_ot: bool = True, strict: bool = False) -> DataFrame:
+    """Feed and page play logs together, with helper columns.
+
+    ``include_ot=False`` leaves overtime out; ``strict=True`` fails on any parse error.
+    """
     cols = PLAY_LOG_COLUMNS + FULL_EXTRA_COLUMNS
     feed = feed_play_log_full(play_feed, schedule).select(*cols)
     pages = page_play_log_full(game_pages, schedule, play_feed).select(*cols)
-    return feed.unionByName(pages)
+    log = feed.unionByName(pages)
+    if not include_ot:
+        log = log.where(F.col("period") != "OT")
+    return strict_checked(log) if strict else log
 
 
 def play_log(play_feed: DataFrame, game_pages: DataFrame, schedule: DataFrame) -> DataFrame:

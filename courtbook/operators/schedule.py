@@ -39,3 +39,19 @@ def schedule_current(games: DataFrame) -> DataFrame:
         F.col("cur.has_ot").alias("has_ot"),
         F.coalesce(F.col("first_postponed") < F.col("last_update"), F.lit(False)).alias("postponed_before"),
     )
+
+
+def game_manifest(seasons: DataFrame, schedule: DataFrame, game_pages: DataFrame, play_feed: DataFrame) -> DataFrame:
+    """Every planned game id of every season (season key, 'G', game number 1..planned_games)
+    with the sources that hold it: the schedule, stored pages, the feed."""
+    planned = seasons.select("season_key", F.explode(F.sequence(F.lit(1), F.col("planned_games"))).alias("game_no"))
+    planned = planned.withColumn("game_id", F.concat(F.col("season_key"), F.lit("G"), F.col("game_no").cast("string")))
+    in_schedule = schedule.select("game_id", F.lit(True).alias("in_schedule"), "status")
+    in_pages = game_pages.select("game_id").distinct().withColumn("has_pages", F.lit(True))
+    in_feed = play_feed.select("game_id").distinct().withColumn("has_feed", F.lit(True))
+    out = (planned.join(in_schedule, "game_id", "left").join(in_pages, "game_id", "left")
+                  .join(in_feed, "game_id", "left"))
+    return out.select("season_key", F.col("game_no").cast("long"), "game_id",
+                      F.coalesce("in_schedule", F.lit(False)).alias("in_schedule"), "status",
+                      F.coalesce("has_pages", F.lit(False)).alias("has_pages"),
+                      F.coalesce("has_feed", F.lit(False)).alias("has_feed"))

@@ -22,15 +22,17 @@ def _is(action: Column, *words: str) -> Column:
     return F.when(action.isin(*words), F.lit(1)).otherwise(F.lit(0))
 
 
-def with_measures(plays: DataFrame) -> DataFrame:
+def with_measures(plays: DataFrame, dunk_is_field_goal: bool = True) -> DataFrame:
     """Add the numeric measures and ``countable`` to every play.
 
-    A dunk is a made two; ``시도`` actions are misses. Only countable plays
-    (a player, no parse error, not an other-foul) enter box scores.
+    A dunk is a made two (set ``dunk_is_field_goal=False`` for feeds that log
+    the basket as a separate play); ``시도`` actions are misses. Only countable
+    plays (a player, no parse error, not an other-foul) enter box scores.
     """
     a = F.col("action")
+    two_made = (V.FG2_MADE, V.DUNK_MADE) if dunk_is_field_goal else (V.FG2_MADE,)
     df = plays.withColumns({
-        "fg2_made": _is(a, V.FG2_MADE, V.DUNK_MADE),
+        "fg2_made": _is(a, *two_made),
         "fg2_missed": _is(a, V.FG2_MISSED),
         "fg3_made": _is(a, V.FG3_MADE),
         "fg3_missed": _is(a, V.FG3_MISSED),

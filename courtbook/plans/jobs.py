@@ -402,3 +402,10 @@ from courtbook.operators import efficiency as EF  # noqa: E402
 def team_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Possessions, pace and points scored and allowed per 100 possessions, per team and game."""
     return EF.team_efficiency(JobContext(spark, folder).plays)
+
+
+def game_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every planned game of every season and which sources hold it."""
+    from courtbook.operators.schedule import game_manifest as manifest
+    ctx = JobContext(spark, folder)
+    return manifest(ctx.t.seasons, ctx.schedule, ctx.t.game_pages, ctx.t.play_feed)

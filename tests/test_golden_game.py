@@ -123,3 +123,30 @@ def test_parse_edges(spark):
     assert (out[99].side, out[99].clock_s, out[99].parse_error) == ("away", None, "clock")
     assert 98 not in out
     assert all(r.team_id is None for r in out.values())
+
+
+def test_dunk_option_and_overtime_switch(golden):
+    from courtbook.operators.stats import with_measures
+    made = with_measures(golden, dunk_is_field_goal=False).agg({"fg2_made": "sum"}).first()[0]
+    assert made == 2  # two 2점슛성공 plays; the dunk counts only as a dunk
+    no_ot = R.team_report(golden.where("period <> 'OT'"))
+    assert [r.points for r in no_ot.collect() if r.period == "TOTAL"] == [5, 5]
+
+
+def test_strict_mode_raises(spark, golden):
+    from courtbook.operators.plays import strict_checked
+    bad = golden.limit(1).withColumn("parse_error", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("clock"))
+    with pytest.raises(Exception):
+        strict_checked(bad).collect()
+    assert strict_checked(golden).count() == golden.count()
+
+
+def test_game_manifest(spark):
+    from courtbook.operators.schedule import game_manifest
+    seasons = spark.createDataFrame([("S1", 3)], "season_key string, planned_games int")
+    sched = spark.createDataFrame([("S1G2", "final")], "game_id string, status string")
+    pages = spark.createDataFrame([("S1G3",)], "game_id string")
+    feed = spark.createDataFrame([("S1G2",), ("S1G2",)], "game_id string")
+    got = sorted((r.game_id, r.in_schedule, r.has_pages, r.has_feed)
+                 for r in game_manifest(seasons, sched, pages, feed).collect())
+    assert got == [("S1G1", False, False, False), ("S1G2", True, False, True), ("S1G3", False, True, False)]
