@@ -68,9 +68,8 @@ def unknown_actions(plays: DataFrame) -> DataFrame:
 
 def name_variants(play_feed: DataFrame) -> DataFrame:
     """Player names written in more than one raw form that clean to the same name."""
-    home_clean, away_clean = clean_text(F.col("home_text")), clean_text(F.col("away_text"))
-    raw = (F.when(F.coalesce(home_clean, F.lit("")) != "", F.col("home_text"))
-            .when(F.coalesce(away_clean, F.lit("")) != "", F.col("away_text")))
+    raw = (F.when(F.col("home_text").rlike(r"(?U)\S"), F.col("home_text"))
+            .when(F.col("away_text").rlike(r"(?U)\S"), F.col("away_text")))
     tokens = F.filter(F.split(raw, " "), lambda t: t != V.FOULED_OUT)
     n = F.size(tokens)
     raw_player = F.when(n >= 2, F.array_join(F.slice(tokens, F.lit(1), n - 1), " "))

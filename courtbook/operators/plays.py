@@ -67,13 +67,13 @@ def parse_raw_plays(raw: DataFrame, cell_ok: str | None = None) -> DataFrame:
     named boolean column marks cells that had the expected shape; other cells
     keep a row with ``parse_error = 'cell'`` and nulls elsewhere.
     """
-    df = (raw.withColumn("_home", clean_text(F.col("home_text")))
-             .withColumn("_away", clean_text(F.col("away_text"))))
-    side = (F.when(F.coalesce(F.col("_home"), F.lit("")) != "", F.lit("home"))
-             .when(F.coalesce(F.col("_away"), F.lit("")) != "", F.lit("away")))
-    df = df.withColumn("side", side)
-    df = df.withColumn("text", F.when(F.col("side") == "home", F.col("_home"))
-                                .when(F.col("side") == "away", F.col("_away")))
+    # A text is non-empty after cleaning exactly when it holds a non-white-space
+    # character, so only the chosen side needs the full cleaning.
+    side = (F.when(F.col("home_text").rlike(r"(?U)\S"), F.lit("home"))
+             .when(F.col("away_text").rlike(r"(?U)\S"), F.lit("away")))
+    df = raw.withColumn("side", side)
+    df = df.withColumn("text", clean_text(F.when(F.col("side") == "home", F.col("home_text"))
+                                           .when(F.col("side") == "away", F.col("away_text"))))
     tokens = F.split(F.col("text"), " ")
     df = df.withColumn("tokens", tokens)
     kept = F.filter(F.col("tokens"), lambda t: t != V.FOULED_OUT)
@@ -103,7 +103,7 @@ def parse_raw_plays(raw: DataFrame, cell_ok: str | None = None) -> DataFrame:
         df = df.withColumns(nulls)
         df = (df.withColumn("parse_error", F.when(bad, F.lit("cell")).otherwise(F.col("parse_error")))
                 .withColumn("fouled_out", F.when(bad, F.lit(False)).otherwise(F.col("fouled_out"))))
-    return df.drop("_home", "_away", "_kept", "_n")
+    return df.drop("_kept", "_n")
 
 
 def attach_teams(parsed: DataFrame, schedule: DataFrame, with_date: bool = True) -> DataFrame:

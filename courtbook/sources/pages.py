@@ -71,6 +71,28 @@ def page_fetch_errors(game_pages: DataFrame) -> DataFrame:
                        truncated.alias("truncated"), "has_good"))
 
 
+PARSE_BYTES_PER_TASK = 16 * 1024 * 1024  # stored (compressed) page bytes per extraction task
+
+
+def parse_partitions(pages: DataFrame) -> int:
+    """Partitions for the extraction step: at least one per core, and about
+    ``PARSE_BYTES_PER_TASK`` of stored pages each, so Python parsing tasks stay
+    short however large the table (the shuffle size alone, being compressed,
+    would pack far too many pages into each task)."""
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        total = 0
+        for f in pages.inputFiles():
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    except Exception:
+        return cores
+    return max(cores, int(total // PARSE_BYTES_PER_TASK) + 1)
+
+
 def extract_pages(pages: DataFrame, parts: dict[str, tuple[str, str]], keep: list[str]) -> DataFrame:
     """Run the per-page extraction over ``pages`` (which must hold ``html``).
 
@@ -79,10 +101,7 @@ def extract_pages(pages: DataFrame, parts: dict[str, tuple[str, str]], keep: lis
     """
     spark_fields = []
     arrow_fields = []
-    # Parsing is Python CPU work on few, large rows: spread it over every core
-    # rather than letting the (compressed, small) shuffle size decide.
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    source = pages.select(*keep, "html").repartition(parallelism, "game_id")
+    source = pages.select(*keep, "html").repartition(parse_partitions(pages), "game_id")
     for c in keep:
         spark_fields.append(f"`{c}` {source.schema[c].dataType.simpleString()}")
     for name, (kind, _) in parts.items():
