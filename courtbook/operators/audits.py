@@ -49,12 +49,12 @@ def late_messages(play_feed: DataFrame, schedule: DataFrame, lateness_hours: int
 
 def parse_error_report(plays: DataFrame, play_feed: DataFrame) -> DataFrame:
     """Counts of plays and messages that could not be parsed or placed, by game and kind."""
-    errors = plays.where(F.col("parse_error").isNotNull()).select("game_id", F.col("parse_error").alias("kind"))
-    no_team = plays.where(F.col("team_id").isNull()).select("game_id", F.lit("no_team").alias("kind"))
+    kinds = F.array(F.col("parse_error"), F.when(F.col("team_id").isNull(), F.lit("no_team")))
+    from_plays = (plays.select("game_id", F.explode(kinds).alias("kind")).where(F.col("kind").isNotNull()))
     no_period = play_feed.where(F.col("period").isNull()).select("game_id", F.lit("no_period").alias("kind"))
     no_text = (parse_raw_plays(feed_winners(play_feed)).where(F.col("side").isNull())
                .select("game_id", F.lit("no_text").alias("kind")))
-    allrows = errors.unionByName(no_team).unionByName(no_period).unionByName(no_text)
+    allrows = from_plays.unionByName(no_period).unionByName(no_text)
     return allrows.groupBy("game_id", "kind").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -31,78 +31,78 @@ def on_court_stints(plays: DataFrame) -> DataFrame:
 
 
 def _lineup_masks(plays: DataFrame) -> DataFrame:
-    """Countable plays of each game with the on-court bitmask words of both sides (whole-game state)."""
+    """Countable plays of each game with the on-court bitmask words of both sides (whole-game state).
+
+    Also adds ``_names`` (map ``side:bit`` -> player for the game) and each
+    side's team id, all from windows over the game, so nothing joins back.
+    """
     sheet = with_measures(plays).where(F.col("countable"))
-    subs = sheet.where(F.col("sub").isNotNull()).select("game_id", "side", "player").distinct()
-    subs = subs.withColumn("_k", (F.dense_rank().over(Window.partitionBy("game_id", "side").orderBy("player")) - 1))
-    sheet = sheet.join(subs, ["game_id", "side", "player"], "left")
     sheet = sheet.withColumn("_is_sub", F.col("sub").isNotNull())
+    rank_w = Window.partitionBy("game_id", "side", "_is_sub").orderBy("player")
+    sheet = sheet.withColumn("_k", F.when(F.col("_is_sub"), F.dense_rank().over(rank_w) - 1))
     pw = Window.partitionBy("game_id", "side", "player", "_is_sub").orderBy("seq")
     sheet = sheet.withColumn("_prev", F.when(F.col("_is_sub"), F.lag(F.col("sub")).over(pw)))
-    sheet = sheet.withColumn("_ksafe", F.when(F.col("_k") < BITS_PER_WORD * MASK_WORDS, F.col("_k"))
+    sheet = sheet.withColumn("_ksafe", F.when(F.col("_k").isNull() | (F.col("_k") < BITS_PER_WORD * MASK_WORDS),
+                                              F.col("_k"))
                                           .otherwise(F.raise_error(F.lit("too many players on one side"))))
     turned_on = (F.col("sub") == "IN") & ~F.col("_prev").eqNullSafe("IN")
     turned_off = (F.col("sub") == "OUT") & F.col("_prev").eqNullSafe("IN")
     sign = F.when(turned_on, 1).when(turned_off, -1).otherwise(0)
-    gw = Window.partitionBy("game_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    game_w = Window.partitionBy("game_id")
+    running = game_w.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = {}
     for side in ("home", "away"):
         for word in range(MASK_WORDS):
             in_word = (F.col("side") == side) & (F.floor(F.col("_ksafe") / BITS_PER_WORD) == word)
             bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod(_ksafe, {BITS_PER_WORD}) AS INT))")
-            delta = F.when(F.col("sub").isNotNull() & in_word, sign * bit).otherwise(F.lit(0).cast("long"))
-            cols[f"_m_{side}_{word}"] = F.sum(delta).over(gw)
-    return sheet.withColumns(cols), subs
+            delta = F.when(F.col("_is_sub") & in_word, sign * bit).otherwise(F.lit(0).cast("long"))
+            cols[f"_m_{side}_{word}"] = F.sum(delta).over(running)
+        cols[f"_team_{side}"] = F.first(F.when(F.col("side") == side, F.col("team_id")), ignorenulls=True).over(game_w)
+    cols["_names"] = F.map_from_entries(F.collect_set(F.when(
+        F.col("_is_sub"), F.struct(F.concat(F.col("side"), F.lit(":"), F.col("_k").cast("string")),
+                                   F.col("player")))).over(game_w))
+    return sheet.withColumns(cols)
 
 
 def lineup_plus_minus(plays: DataFrame) -> DataFrame:
     """Points for and against each five-player unit, over countable non-substitution plays."""
-    sheet, subs = _lineup_masks(plays)
-    plays_ = sheet.where(F.col("sub").isNull())
+    sheet = _lineup_masks(plays)
+    plays_ = sheet.where(~F.col("_is_sub"))
     per_side = []
     for side in ("home", "away"):
         per_side.append(F.struct(
             F.lit(side).alias("lside"),
+            F.col(f"_team_{side}").alias("team_id"),
             F.array(*[F.col(f"_m_{side}_{w}") for w in range(MASK_WORDS)]).alias("mask"),
             F.when(F.col("side") == side, F.col("points")).otherwise(0).alias("pf"),
             F.when(F.col("side") != side, F.col("points")).otherwise(0).alias("pa")))
-    rows = plays_.select("game_id", F.explode(F.array(*per_side)).alias("x"))
-    rows = rows.select("game_id", "x.lside", "x.mask", "x.pf", "x.pa")
+    rows = plays_.select("game_id", "_names", F.explode(F.array(*per_side)).alias("x"))
+    rows = rows.select("game_id", "_names", "x.*")
     size = sum(F.bit_count(F.col("mask")[w]) for w in range(MASK_WORDS))
     units = (rows.where(size == 5).groupBy("game_id", "lside", "mask")
-                 .agg(F.count(F.lit(1)).alias("plays"), F.sum("pf").cast("long").alias("points_for"),
+                 .agg(F.first("team_id").alias("team_id"), F.first("_names").alias("names"),
+                      F.count(F.lit(1)).alias("plays"), F.sum("pf").cast("long").alias("points_for"),
                       F.sum("pa").cast("long").alias("points_against")))
-    # Decode each distinct mask into its names.
-    bits = units.select("game_id", "lside", "mask",
-                        F.explode(F.sequence(F.lit(0), F.lit(BITS_PER_WORD * MASK_WORDS - 1))).alias("_k"))
-    bit_set = F.expr(f"shiftright(element_at(mask, CAST(floor(_k / {BITS_PER_WORD}) + 1 AS INT)), "
-                     f"CAST(pmod(_k, {BITS_PER_WORD}) AS INT)) & 1")
-    bits = bits.where(bit_set == 1)
-    names = bits.join(subs.withColumnRenamed("side", "lside"), ["game_id", "lside", "_k"])
-    lineups = names.groupBy("game_id", "lside", "mask").agg(F.array_sort(F.collect_list("player")).alias("lineup"))
-    teams = (plays.where(F.col("side").isNotNull()).groupBy("game_id", F.col("side").alias("lside"))
-                  .agg(F.first("team_id", ignorenulls=True).alias("team_id")))
-    out = units.join(lineups, ["game_id", "lside", "mask"]).join(teams, ["game_id", "lside"], "left")
-    return out.select("game_id", "team_id", "lineup", "plays", "points_for", "points_against",
-                      (F.col("points_for") - F.col("points_against")).alias("net"))
-
-
-def team_final_margins(plays: DataFrame) -> DataFrame:
-    """Each team's final margin per game (its points minus the other team's, countable plays)."""
-    sheet = with_measures(plays).where(F.col("countable") & F.col("sub").isNull())
-    per_team = sheet.groupBy("game_id", "team_id").agg(F.sum("points").cast("long").alias("_own"))
-    w = Window.partitionBy("game_id")
-    return per_team.select("game_id", "team_id",
-                           (2 * F.col("_own") - F.sum("_own").over(w)).alias("team_margin"))
+    top = BITS_PER_WORD * MASK_WORDS - 1
+    lineup = F.expr(
+        f"array_sort(transform(filter(sequence(0, {top}), i -> "
+        f"(shiftright(mask[CAST(floor(i / {BITS_PER_WORD}) AS INT)], CAST(pmod(i, {BITS_PER_WORD}) AS INT)) & 1) = 1), "
+        "i -> element_at(names, concat(lside, ':', CAST(i AS STRING)))))")
+    return units.select("game_id", "team_id", lineup.alias("lineup"), "plays", "points_for", "points_against",
+                        (F.col("points_for") - F.col("points_against")).alias("net"))
 
 
-def player_on_off(report_total: DataFrame, plays: DataFrame) -> DataFrame:
-    """Team margin with each player on court (= TOTAL plus-minus) and off court."""
-    margins = team_final_margins(plays)
-    rows = report_total.join(margins, ["game_id", "team_id"], "left")
-    margin = F.coalesce(F.col("team_margin"), F.lit(0))
-    return rows.select("game_id", "team_id", "player", F.col("plus_minus").alias("on_margin"),
-                       (margin - F.col("plus_minus")).alias("off_margin"))
+def player_on_off(report_total: DataFrame) -> DataFrame:
+    """Team margin with each player on court (= TOTAL plus-minus) and off court.
+
+    A team's final margin is its players' points minus the other team's,
+    taken from the same TOTAL rows (substitutions score nothing).
+    """
+    w = Window.partitionBy("game_id")
+    team_points = F.sum("points").over(Window.partitionBy("game_id", "team_id"))
+    margin = 2 * team_points - F.sum("points").over(w)
+    return report_total.select("game_id", "team_id", "player", F.col("plus_minus").alias("on_margin"),
+                               (margin - F.col("plus_minus")).alias("off_margin"))
 
 
 def assist_pairs(plays: DataFrame, schedule: DataFrame) -> DataFrame:

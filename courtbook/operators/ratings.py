@@ -105,12 +105,13 @@ def _walk_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def win_graph_rank(results: DataFrame, schedule: DataFrame) -> DataFrame:
     """Random-walk (PageRank, damping 0.85) score on the season's loser -> winner graph."""
     games = team_games(final_results(results, schedule)).where(F.col("team_id").isNotNull())
-    nodes = games.select("season_key", F.col("team_id").alias("src")).distinct().select(
-        "season_key", "src", F.lit(None).cast("long").alias("dst"), F.lit(0).cast("long").alias("w"))
-    edges = (games.where(F.col("outcome") == "L")
-                  .groupBy("season_key", F.col("team_id").alias("src"), F.col("opponent_id").alias("dst"))
-                  .agg(F.count(F.lit(1)).alias("w")))
-    graph = nodes.unionByName(edges)
+    # Every team-game gives a node row; a loss also gives an edge to the winner (one pass).
+    rows = F.array(F.struct(F.lit(None).cast("long").alias("dst"), F.lit(0).cast("long").alias("w")),
+                   F.when(F.col("outcome") == "L", F.struct(F.col("opponent_id").alias("dst"),
+                                                            F.lit(1).cast("long").alias("w"))))
+    graph = (games.select("season_key", F.col("team_id").alias("src"), F.explode(rows).alias("x"))
+                  .where(F.col("x").isNotNull())
+                  .groupBy("season_key", "src", F.col("x.dst").alias("dst")).agg(F.sum("x.w").alias("w")))
     schema = "season_key string, team_id long, score double, rank int"
     return graph.groupBy("season_key").applyInPandas(_walk_group, schema)
 

@@ -8,7 +8,7 @@ so no join is needed to line the two tables up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from courtbook import vocabulary as V
 from courtbook.functions.text import clean_text
@@ -151,10 +151,13 @@ def box_score_reconciliation(report_total: DataFrame, typed: DataFrame, teams: D
     published = typed.select("game_id", "team", clean_text(F.col("name")).alias("_key"),
                              F.col("name").alias("p_player"),
                              *[F.col(p).cast("long").alias(f"p_{p}") for _, p in RECONCILED_STATS])
-    both = computed.select("game_id").distinct().join(published.select("game_id").distinct(), "game_id")
-    computed = computed.join(both, "game_id", "left_semi")
-    published = published.join(both, "game_id", "left_semi")
     joined = computed.join(published, ["game_id", "team", "_key"], "full")
+    # Keep games present on both sides (a window over the game, no second pass over either input).
+    game = Window.partitionBy("game_id")
+    joined = joined.withColumns({
+        "_has_c": F.max(F.col("c_player").isNotNull().cast("int")).over(game),
+        "_has_p": F.max(F.col("p_player").isNotNull().cast("int")).over(game),
+    }).where((F.col("_has_c") == 1) & (F.col("_has_p") == 1))
     pairs = F.array(*[F.struct(F.lit(c).alias("stat"),
                                F.coalesce(F.col(f"c_{c}"), F.lit(0)).cast("long").alias("computed"),
                                F.col(f"p_{p}").alias("published"),

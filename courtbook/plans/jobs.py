@@ -143,19 +143,19 @@ def game_results(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Season standings with wins, losses, points and rank."""
-    ctx = JobContext(spark, folder, store_plays=True)
+    ctx = JobContext(spark, folder)
     return RS.team_standings(_results(ctx), ctx.schedule)
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """Season series between every pair of teams that met."""
-    ctx = JobContext(spark, folder, store_plays=True)
+    ctx = JobContext(spark, folder)
     return RS.head_to_head(_results(ctx), ctx.schedule)
 
 
 def home_away_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Home and away records of each team per season."""
-    ctx = JobContext(spark, folder, store_plays=True)
+    ctx = JobContext(spark, folder)
     return RS.home_away_splits(_results(ctx), ctx.schedule)
 
 
@@ -204,13 +204,12 @@ def on_court_stints(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineup_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
     """Points scored and allowed by each five-player unit."""
-    return LU.lineup_plus_minus(JobContext(spark, folder, store_plays=True).plays)
+    return LU.lineup_plus_minus(JobContext(spark, folder).plays)
 
 
 def player_on_off(spark: SparkSession, folder: str) -> DataFrame:
     """Team margin with each player on and off court, per game."""
-    ctx = JobContext(spark, folder, store_plays=True)
-    return LU.player_on_off(ctx.player_totals, ctx.plays)
+    return LU.player_on_off(JobContext(spark, folder).player_totals)
 
 
 def assist_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +239,7 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_error_report(spark: SparkSession, folder: str) -> DataFrame:
     """Plays and messages that could not be parsed or placed, by game and kind."""
-    ctx = JobContext(spark, folder, store_plays=True)
+    ctx = JobContext(spark, folder)
     return AU.parse_error_report(ctx.plays, ctx.t.play_feed)
 
 
@@ -311,7 +310,7 @@ def box_score_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 def box_score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where the published box score disagrees with the commentary's totals."""
-    ctx = JobContext(spark, folder, store_plays=True)
+    ctx = JobContext(spark, folder)
     typed = SE.box_score_typed(_season_box(ctx))
     return SE.box_score_reconciliation(ctx.player_totals, typed, ctx.t.teams)
 
@@ -337,7 +336,7 @@ def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def win_graph_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Random-walk rank of teams on the season's who-beat-whom graph."""
-    ctx = JobContext(spark, folder, store_plays=True)
+    ctx = JobContext(spark, folder)
     return RT.win_graph_rank(_results(ctx), ctx.schedule)
 
 
@@ -370,8 +369,7 @@ from courtbook.operators import models as ML  # noqa: E402
 
 def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     """Home win probability at every play, learned on training games and applied to all."""
-    ctx = JobContext(spark, folder, store_plays=True)
-    return ML.win_probability_model(ctx.plays, _results(ctx))
+    return ML.win_probability_model(JobContext(spark, folder).plays)
 
 
 def shot_make_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,3 +124,25 @@ def test_truncated_page_is_flagged(spark):
                                  (2, "G", "3Q", t0, 503, "Service unavailable")])
     got = {r.tab: (r.latest_status, r.truncated, r.has_good) for r in PG.page_fetch_errors(pages).collect()}
     assert got == {"2Q": (200, True, True), "3Q": (503, False, False)}
+
+
+def test_reconciliation_rules(spark):
+    from courtbook.operators.season import RECONCILED_STATS, box_score_reconciliation
+    stats = [c for c, _ in RECONCILED_STATS]
+    pub = [p for _, p in RECONCILED_STATS]
+    # Made-up players: Kim matches except points, Lee only in the box, Park only in the commentary.
+    report = spark.createDataFrame(
+        [("G", 1, "Kim", *[10 if c == "points" else 1 for c in stats]), ("G", 1, "Park", *[0] * len(stats)),
+         ("H", 1, "Solo", *[1] * len(stats))],
+        "game_id string, team_id long, player string, " + ", ".join(f"{c} long" for c in stats))
+    typed = spark.createDataFrame(
+        [("G", "Team One", "Kim", *[12 if p == "pts" else 1 for p in pub]), ("G", "Team One", "Lee", *[0] * len(pub))],
+        "game_id string, team string, name string, " + ", ".join(f"{p} int" for p in dict.fromkeys(pub)))
+    teams = spark.createDataFrame([(1, "Team One")], "team_id long, team_name string")
+    got = {(r.player, r.stat): (r.computed, r.published)
+           for r in box_score_reconciliation(report, typed, teams).collect()}
+    assert got[("Kim", "points")] == (10, 12)
+    assert ("Kim", "assists") not in got
+    assert ("Lee", "points") not in got  # 0 computed and 0 published agree
+    assert got[("Park", "points")] == (0, None)
+    assert not any(k[0] == "Solo" for k in got)  # game H has no published box

@@ -125,8 +125,8 @@ def test_similarity_brute_force(ctx):
         assert sorted(got[key]) == expected
 
 
-def test_win_probability_holdout(ctx, results):
-    scored = ML.win_probability_model(ctx.plays, results)
+def test_win_probability_holdout(ctx):
+    scored = ML.win_probability_model(ctx.plays)
     test = scored.where((F.col("split") == "test") & (F.col("seconds_left") < 600))
     auc = BinaryClassificationEvaluator(rawPredictionCol="home_win_prob", labelCol="home_won").evaluate(test)
     assert auc > 0.8

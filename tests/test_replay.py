@@ -85,3 +85,22 @@ def test_team_efficiency(ctx, plays):
         a[4] += p["action"] == "턴오버"
     expected = {k: (v[0], round(v[1] + 0.44 * v[2] - v[3] + v[4], 2)) for k, v in acc.items()}
     assert got == expected
+
+
+def test_player_on_off_identities(ctx):
+    from courtbook.operators.lineups import player_on_off
+    totals = R.player_report(ctx.plays, ordered=False).where("period = 'TOTAL'")
+    pm = {(r.game_id, r.team_id, r.player): r.plus_minus for r in totals.collect()}
+    rows = player_on_off(totals).collect()
+    sheet = [p for p in brute.by_game([r.asDict() for r in ctx.plays.collect()]).items()]
+    margin = {}
+    for gid, ps in sheet:
+        pts = {}
+        for p in ps:
+            if brute.countable(p):
+                pts[p["team_id"]] = pts.get(p["team_id"], 0) + brute.points(p)
+        for t in pts:
+            margin[(gid, t)] = 2 * pts[t] - sum(pts.values())
+    for r in rows:
+        assert r.on_margin == pm[(r.game_id, r.team_id, r.player)]
+        assert r.on_margin + r.off_margin == margin[(r.game_id, r.team_id)]
