@@ -18,8 +18,6 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import functions as F
-
 from courtbook.operators import export as EX
 from courtbook.operators import plays as P
 from courtbook.operators import reports as R

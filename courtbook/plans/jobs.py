@@ -4,10 +4,21 @@ the result as a DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtbook.operators import plays as P
 from courtbook.operators import reports as R
+from courtbook.operators import results as RS
+from courtbook.operators import timeline as TL
+from courtbook.operators import lineups as LU
+from courtbook.operators import audits as AU
+from courtbook.operators import season as SE
+from courtbook.operators import ratings as RT
+from courtbook.operators import approx as AP
+from courtbook.operators import similarity as SM
+from courtbook.operators import models as ML
+from courtbook.operators import export as EX
+from courtbook.operators import efficiency as EF
 from courtbook.operators.stats import stat_sheet as _stat_sheet
 from courtbook.plans.context import JobContext
 from courtbook.sources import pages as PG
@@ -125,12 +136,6 @@ def top_scorers(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- results and score flow ------------------------------------------------
 
-from courtbook.operators import results as RS  # noqa: E402
-from courtbook.operators import timeline as TL  # noqa: E402
-from courtbook.operators import lineups as LU  # noqa: E402
-from courtbook.operators import audits as AU  # noqa: E402
-from courtbook.operators import season as SE  # noqa: E402
-
 
 def _results(ctx: JobContext) -> DataFrame:
     return RS.game_results(ctx.plays, ctx.schedule)
@@ -317,10 +322,6 @@ def box_score_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- ratings, sketches, similarity -----------------------------------------
 
-from courtbook.operators import ratings as RT  # noqa: E402
-from courtbook.operators import approx as AP  # noqa: E402
-from courtbook.operators import similarity as SM  # noqa: E402
-
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Elo team ratings per league, updated game by game in date order."""
@@ -364,8 +365,6 @@ def player_similarity(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- models ------------------------------------------------------------------
 
-from courtbook.operators import models as ML  # noqa: E402
-
 
 def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     """Home win probability at every play, learned on training games and applied to all."""
@@ -385,8 +384,6 @@ def player_role_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- export ------------------------------------------------------------------
 
-from courtbook.operators import export as EX  # noqa: E402
-
 
 def wide_play_log(spark: SparkSession, folder: str) -> DataFrame:
     """The play log in the wide sheet form with '-' for empty cells."""
@@ -394,9 +391,6 @@ def wide_play_log(spark: SparkSession, folder: str) -> DataFrame:
     return EX.wide_play_log(ctx.plays, ctx.t.teams)
 
 
-from courtbook.operators import efficiency as EF  # noqa: E402
-
-
 def team_efficiency(spark: SparkSession, folder: str) -> DataFrame:
     """Possessions, pace and points scored and allowed per 100 possessions, per team and game."""
     return EF.team_efficiency(JobContext(spark, folder).plays)

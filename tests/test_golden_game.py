@@ -135,7 +135,7 @@ def test_dunk_option_and_overtime_switch(golden):
 
 def test_strict_mode_raises(spark, golden):
     from courtbook.operators.plays import strict_checked
-    bad = golden.limit(1).withColumn("parse_error", __import__("pyspark.sql.functions", fromlist=["lit"]).lit("clock"))
+    bad = golden.limit(1).withColumn("parse_error", F.lit("clock"))
     with pytest.raises(Exception):
         strict_checked(bad).collect()
     assert strict_checked(golden).count() == golden.count()

@@ -6,7 +6,6 @@ All names, teams and page content below are made up for the test.
 import datetime as dt
 from html import escape
 
-import pytest
 from pyspark.sql import functions as F
 
 from courtbook.operators import plays as P
