@@ -67,3 +67,15 @@ def test_audits(setup):
     ctx, folder, plays = setup
     _check(folder, "substitution_audit", AU.substitution_audit(ctx.plays), {"plays": plays})
     _check(folder, "clock_order_audit", AU.clock_order_audit(ctx.plays), {"plays": plays})
+
+
+@pytest.mark.parametrize("name", ["schedule_current", "feed_to_plays", "latest_page_snapshots",
+                                  "page_fetch_errors", "feed_redelivery_audit", "late_messages",
+                                  "name_variants", "coverage_report"])
+def test_raw_table_sql(spark, data_root, name):
+    from courtbook.plans import jobs
+    for scale in ("sf0.01", "odd"):
+        folder = os.path.join(data_root, scale)
+        df = getattr(jobs, name)(spark, folder)
+        expected = duckdb_result(folder, reference_sql(name))
+        assert diff(expected, spark_rows(df), list(df.columns)) == ""
