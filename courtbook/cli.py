@@ -23,13 +23,13 @@ from courtbook.operators import plays as P
 from courtbook.operators import reports as R
 from courtbook.operators import season as SE
 from courtbook.plans.context import JobContext
-from courtbook.session import build_session
+from courtbook.session import build_session, materialize
 from courtbook.sources import sinks
 
 
 def build(spark, data: str, out: str) -> None:
     ctx = JobContext(spark, data)
-    plays = ctx.plays.checkpoint(eager=True)
+    plays = materialize(ctx.plays, "plays")
     sinks.write_plays(spark, plays, f"{out}/plays")
     quarantine = P.feed_quarantine(ctx.t.play_feed)
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
