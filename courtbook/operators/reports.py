@@ -155,3 +155,18 @@ def top_scorers(season_totals: DataFrame, top: int = 10) -> DataFrame:
     return (ranked.where(F.col("rank") <= top)
                   .select("season_key", "team_id", "player", F.col("rank").cast("int"), "points", "games",
                           (F.col("points") / F.col("games")).alias("points_per_game")))
+
+
+def player_game_log(report_total: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each player's games in season order with running season averages up to and including the game."""
+    rows = report_total.join(schedule.select("game_id", "season_key", "scheduled_at", "game_date"), "game_id")
+    key = ["season_key", "team_id", "player"]
+    order = Window.partitionBy(*key).orderBy("scheduled_at", "game_id")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select(
+        *key, "game_id", "game_date", F.row_number().over(order).cast("int").alias("game_number"),
+        "seconds", "points", "rebounds", "assists", "plus_minus",
+        F.round(F.avg("points").over(upto), 3).alias("avg_points"),
+        F.round(F.avg("rebounds").over(upto), 3).alias("avg_rebounds"),
+        F.round(F.avg("assists").over(upto), 3).alias("avg_assists"),
+        F.sum("points").over(upto).cast("long").alias("season_points"))

@@ -401,3 +401,9 @@ def game_manifest(spark: SparkSession, folder: str) -> DataFrame:
     from courtbook.operators.schedule import game_manifest as manifest
     ctx = JobContext(spark, folder)
     return manifest(ctx.t.seasons, ctx.schedule, ctx.t.game_pages, ctx.t.play_feed)
+
+
+def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's game-by-game line with running season averages."""
+    ctx = JobContext(spark, folder)
+    return R.player_game_log(ctx.player_totals, ctx.schedule)

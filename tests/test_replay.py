@@ -104,3 +104,23 @@ def test_player_on_off_identities(ctx):
     for r in rows:
         assert r.on_margin == pm[(r.game_id, r.team_id, r.player)]
         assert r.on_margin + r.off_margin == margin[(r.game_id, r.team_id)]
+
+
+def test_player_game_log_running_averages(ctx):
+    totals = R.player_report(ctx.plays, ordered=False).where("period = 'TOTAL'")
+    log = R.player_game_log(totals, ctx.schedule).collect()
+    sched = {r.game_id: (r.scheduled_at, r.season_key) for r in ctx.schedule.collect()}
+    series = {}
+    for r in totals.collect():
+        if r.game_id in sched:
+            series.setdefault((sched[r.game_id][1], r.team_id, r.player), []).append(
+                (sched[r.game_id][0], r.game_id, r.points))
+    expected = {}
+    for key, games in series.items():
+        running = 0
+        for n, (_, gid, pts) in enumerate(sorted(games), start=1):
+            running += pts
+            expected[key + (gid,)] = (n, round(running / n, 3), running)
+    got = {(r.season_key, r.team_id, r.player, r.game_id): (r.game_number, r.avg_points, r.season_points)
+           for r in log}
+    assert got == expected
