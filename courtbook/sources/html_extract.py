@@ -76,8 +76,19 @@ def _attrs(text: str) -> dict:
     return out
 
 
+_RAW_TEXT = re.compile(r"(<(script|style)\b[^>]*>)(.*?)(</\2\s*>|\Z)", re.S | re.I)
+
+
+def _protect_raw_text(html: str) -> str:
+    """Script and style bodies are raw text: keep their '<' from being read as tags."""
+    if "<script" not in html.lower() and "<style" not in html.lower():
+        return html
+    return _RAW_TEXT.sub(lambda m: m.group(1) + m.group(3).replace("<", "&lt;") + m.group(4), html)
+
+
 def parse_html(html: str) -> Element:
     """Build the element tree of a page; tolerant of unclosed and stray tags and of truncation."""
+    html = _protect_raw_text(html)
     root = Element("#document", {}, None)
     current = root
     for m in _TOKEN.finditer(html):

@@ -145,3 +145,11 @@ def test_reconciliation_rules(spark):
     assert ("Lee", "points") not in got  # 0 computed and 0 published agree
     assert got[("Park", "points")] == (0, None)
     assert not any(k[0] == "Solo" for k in got)  # game H has no published box
+
+
+def test_script_bodies_do_not_create_elements():
+    # A made-up inline script whose text looks like markup must not shift element positions.
+    html = page().replace('<div class="ad"></div>',
+                          '<script>var s = "<div>fake</div><div>";</script><div class="ad"></div>')
+    out = extract_page(html, "container", {"home": ("text", "div[3]/div/div[2]/div[1]/div/h6")})
+    assert out == {"home": " Home Team "}
