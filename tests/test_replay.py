@@ -124,3 +124,19 @@ def test_player_game_log_running_averages(ctx):
     got = {(r.season_key, r.team_id, r.player, r.game_id): (r.game_number, r.avg_points, r.season_points)
            for r in log}
     assert got == expected
+
+
+def test_clutch_totals(ctx, plays):
+    sched = {r.game_id: r.season_key for r in ctx.schedule.collect()}
+    expected = {}
+    for p in plays:
+        if not brute.countable(p):
+            continue
+        if not ((p["period"] == "4Q" and p["clock_s"] is not None and p["clock_s"] <= 300) or p["period"] == "OT"):
+            continue
+        acc = expected.setdefault((sched.get(p["game_id"]), p["team_id"], p["player"]), [0, set()])
+        acc[0] += brute.points(p)
+        acc[1].add(p["game_id"])
+    got = {(r.season_key, r.team_id, r.player): (r.points, r.games)
+           for r in R.clutch_player_totals(ctx.plays, ctx.schedule).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in expected.items()}
