@@ -140,3 +140,27 @@ def test_clutch_totals(ctx, plays):
     got = {(r.season_key, r.team_id, r.player): (r.points, r.games)
            for r in R.clutch_player_totals(ctx.plays, ctx.schedule).collect()}
     assert got == {k: (v[0], len(v[1])) for k, v in expected.items()}
+
+
+def test_season_totals_and_top_scorers(ctx):
+    totals = R.player_report(ctx.plays, ordered=False).where("period = 'TOTAL'")
+    sched = {r.game_id: r.season_key for r in ctx.schedule.collect()}
+    expected = {}
+    for r in totals.collect():
+        if r.game_id not in sched:
+            continue
+        acc = expected.setdefault((sched[r.game_id], r.team_id, r.player), [0, 0, 0])
+        acc[0] += 1
+        acc[1] += r.points
+        acc[2] += r.plus_minus
+    season = R.season_player_totals(totals, ctx.schedule)
+    got = {(r.season_key, r.team_id, r.player): [r.games, r.points, r.plus_minus] for r in season.collect()}
+    assert got == expected
+    top = R.top_scorers(season).collect()
+    for r in top:
+        more = sum(1 for k, v in expected.items() if k[0] == r.season_key and v[1] > r.points)
+        assert r.rank == more + 1 <= 10
+    kept = {(r.season_key, r.team_id, r.player) for r in top}
+    for k, v in expected.items():
+        more = sum(1 for k2, v2 in expected.items() if k2[0] == k[0] and v2[1] > v[1])
+        assert (k in kept) == (more + 1 <= 10)
