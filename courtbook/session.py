@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import os
+import atexit
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_intermediate: set[str] = set()
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -41,19 +44,16 @@ def build_session(master: str | None = None, app_name: str = "courtbook",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder for checkpoints, stream state and materialised tables.
+    """Folder for checkpoints, stream state and intermediate tables.
 
     The cluster names a shared folder in ``spark.checkpoint.dir``; it is used
     as is. Only when the setting is absent (a local development session) is a
     fresh local folder made and registered.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="courtbook-")
     spark.sparkContext.setCheckpointDir(folder)
@@ -62,24 +62,43 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused sub-folder of the working folder for one run of a job."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
-        return f"{base}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-
-
-def materialize(df, name: str):
+    """Path of a new sub-folder of the working folder for one run of a job.
+
+    Only the path is chosen here; Spark's file system makes the folder when something is written.
+    """
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new Parquet folder under the working folder and read it back.
 
-    Cuts the lineage (later branches and retries read the files instead of
-    recomputing), and unlike an RDD checkpoint computes the input only once.
+    Cuts the lineage: later branches and retries read the files instead of recomputing. Pass the
+    result to ``release`` when nothing reads it any more; what is left goes when the process ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    _intermediate.add(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    stored.intermediate_path = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Delete the files of an intermediate table made by ``materialize`` in this process."""
+    path = getattr(stored, "intermediate_path", None)
+    if path in _intermediate:
+        _delete(stored.sparkSession, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _intermediate.discard(path)
+
+
+@atexit.register
+def _release_all() -> None:
+    spark = SparkSession.getActiveSession()
+    for path in list(_intermediate) if spark else ():
+        _delete(spark, path)
