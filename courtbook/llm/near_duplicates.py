@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,16 +12,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from courtbook.llm.columns import text_slices, utf8, word_sequences, words
 from courtbook.llm.components import connected_components
+from courtbook.llm.sieve import may_be_among
 from courtbook.session import materialize, release
 
 #: The most frequent n-grams, whose counts order all sets and estimate costs. A fixed number, so that
 #: every task can hold them.
 COUNTED = 200_000
 
-#: From these numbers of estimated candidates on, a prefix grows by one n-gram and asks for one more match.
-COSTS = np.array([100, 1_000, 10_000])
-
-
 def gram_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """The sorted distinct n-gram hashes of each text; a text with fewer words is one n-gram."""
     grams, bounds = word_sequences(*words(*utf8(texts)), length)
@@ -63,7 +61,7 @@ def signatures(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
     ``digest`` names its set of ``n`` n-grams. All sets are in one order, rare n-grams first. Two sets
     that are alike share at least ``matches`` n-grams of ``prefix``, the first of that order; it is
-    longer, and asks for more matches, where its n-grams promise many candidates. ``parity`` has a bit
+    longer, and asks for more matches, the more candidates its n-grams promise. ``parity`` has a bit
     for each residue of n-grams, set if an odd number has it: each difference of two sets changes one.
     """
     known = documents.sparkSession.sparkContext.broadcast(frequent_grams(documents, length))
@@ -81,7 +79,7 @@ def signatures(documents: DataFrame, length: int, percent: int) -> DataFrame:
                 needed = -(-percent * n // 100)
                 ordered = np.argsort(cost, kind="stable")
                 first = ordered[:n - needed + 1] if n else ordered
-                matches = max(1, min(needed, 1 + int(np.searchsorted(COSTS, cost[first].sum(), side="right"))))
+                matches = max(1, min(needed, 1 + len(first) // 4, math.isqrt(len(first) + int(cost[first].sum()))))
                 parity = np.packbits(np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1)
                 rows.append((n, hashlib.blake2b(grams.tobytes(), digest_size=16).digest(), matches,
                              parity.view(np.int64), grams[ordered[:n - needed + matches if n else 0]].view(np.int64)))
@@ -113,7 +111,8 @@ def verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, length: in
             if found:
                 yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.binary()))], ["node", "grams"])
 
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(asked, F.col("id").eqNullSafe(F.col("doc_id")))
+    texts = documents.select(F.col("doc_id").alias("id"), "text").where(may_be_among(F.col("doc_id"), asked.select("doc_id")))
+    texts = texts.join(asked, F.col("id").eqNullSafe(F.col("doc_id")))
     grams = materialize(texts.select("node", "digest", "text").mapInArrow(fetch, "node long, grams binary").dropDuplicates(["node"]), "grams")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +139,8 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
     reach. A text without words has an empty set and stays alone, like a null text. Repeated rows are
     documents with the same set.
 
-    Equal sets count as one. First each set is compared only with the most typical one of each shared
-    n-gram, which joins most groups of copies; then all pairs that are still apart are compared.
+    Equal sets count as one. First each set is compared with one other only, typical of most n-grams
+    that it shares, which joins most groups of copies; then all pairs that are still apart are compared.
     """
     signed = materialize(signatures(documents, length, percent), "signatures")
     sets = materialize(signed.where("n > 0").groupBy("digest").agg(
@@ -161,7 +160,8 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
         return fits.where(may_be_alike(percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
 
     leaders = places.groupBy("gram").agg(F.min(F.struct("at", "node")).alias("leader"))
-    typical = places.join(leaders, "gram").select(F.col("leader.node").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
+    typical = (places.join(leaders, "gram").where("leader.node != node").groupBy("node", "leader.node").count().toDF("b", "a", "n")
+               .groupBy("b").agg(F.max(F.struct("n", "a")).alias("most")).select("most.a", "b"))
     links = verified(materialize(plausible(typical), "pairs"), sets, documents, length, percent)
     groups = connected_components(links)
 
