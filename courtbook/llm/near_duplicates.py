@@ -167,14 +167,12 @@ def near_duplicate_groups(documents: DataFrame, length: int = 5, percent: int =
 
     grouped = places.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = grouped.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("gram")
-    grouped = grouped.join(apart, "gram")
-    other = grouped.select("gram", *(F.col(x).alias(f"other_{x}") for x in ("node", "n", "matches", "at", "component")))
-    # Of two sets, what lies before a shared n-gram is in one set only, or was counted with an earlier one.
-    enough = ((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
-              & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")))
-    rest = (grouped.join(other, "gram").where(enough).groupBy(F.col("node").alias("a"), F.col("other_node").alias("b"))
-            .agg(F.count("*").alias("found"), F.min(F.least("matches", "other_matches")).alias("asked")).where("found >= asked").select("a", "b"))
-    rest = materialize(plausible(rest), "pairs")
+    grouped = grouped.join(apart, "gram").join(facts.select("node", "parity"), "node")
+    fits = (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component")) & may_be_alike(percent)
+    rest = (grouped.alias("a").join(grouped.alias("b"), (F.col("a.gram") == F.col("b.gram")) & fits)
+            .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+            .agg(F.count("*").alias("found"), F.min(F.least("a.matches", "b.matches")).alias("asked")).where("found >= asked"))
+    rest = materialize(rest.select("a", "b"), "pairs")
     if not rest.isEmpty():
         more = verified(rest, sets, documents, length, percent)
         groups = connected_components(links.union(more))
