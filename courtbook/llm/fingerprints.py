@@ -14,6 +14,9 @@ from courtbook.llm.columns import mix, text_slices, utf8, word_sequences, words
 BITS = 128
 BLOCKS = 4
 
+#: For each value of a byte, a byte for each of its bits, to count eight votes in one addition.
+VOTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64)[:, 0]
+
 
 def simhash(texts: pa.Array) -> np.ndarray:
     """128-bit fingerprints as 16 bytes a text.
@@ -25,8 +28,10 @@ def simhash(texts: pa.Array) -> np.ndarray:
     out = np.zeros((len(texts), BITS), bool)
     full = np.flatnonzero(np.diff(bounds))
     if len(full):
-        votes = np.unpackbits(np.stack([terms, mix(terms + np.uint64(1))], axis=1).view(np.uint8), axis=1)
-        for_bit = np.add.reduceat(votes, bounds[full], axis=0, dtype=np.int32)
+        lanes = VOTES[np.stack([terms, mix(terms + np.uint64(1))], axis=1).view(np.uint8)]
+        starts = np.union1d(bounds[full], np.arange(0, len(terms), 255))
+        partial = np.add.reduceat(lanes, starts, axis=0).view(np.uint8)  # a byte counts to 255
+        for_bit = np.add.reduceat(partial, np.searchsorted(starts, bounds[full]), axis=0, dtype=np.int32)
         out[full] = 2 * for_bit > np.diff(bounds)[full, None]
     return np.packbits(out, axis=1)
 

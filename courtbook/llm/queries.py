@@ -64,7 +64,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         numbers = [str(x) for x in range(len(tokens.word_bpe(path).strings))]
         for ids in tokens.encoded(batches, path):
             packed = [memoryview(x).cast("I").tolist() for x in ids["ids"].to_pylist()]
-            texts = next(tokens.decoded(iter([ids]), path))["text"].to_pylist()
+            texts = [text for part in tokens.decoded(iter([ids]), path) for text in part["text"].to_pylist()]
             sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
             yield pa.record_batch([ids["doc_id"], pa.array(map(len, packed), pa.int64()),
                                    pa.array([sha(" ".join(map(numbers.__getitem__, x))) for x in packed]),
