@@ -92,7 +92,7 @@ def map_with_next(documents: DataFrame, compute: Callable[[pa.RecordBatch, list[
 
 def distance(a: str, b: str) -> Column:
     """The number of different bits of two hexadecimal fingerprint columns."""
-    halves = [(F.conv(F.substring(x, k, 16), 16, -10).cast("long") for x in (a, b)) for k in (1, 17)]
+    halves = [[F.conv(F.substring(x, k, 16), 16, -10).cast("long") for x in (a, b)] for k in (1, 17)]
     return sum((F.bit_count(x.bitwiseXOR(y)) for x, y in halves), F.lit(0))
 
 
