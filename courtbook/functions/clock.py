@@ -9,7 +9,7 @@ from courtbook.vocabulary import PERIODS
 
 def clock_seconds(clock: Column) -> Column:
     """Seconds remaining from an ``MM:SS`` clock; null unless it is exactly two digits, ':', two digits."""
-    ok = clock.rlike(r"^[0-9]{2}:[0-9]{2}$")
+    ok = clock.rlike(r"^[0-9]{2}:[0-9]{2}\z")
     value = F.substring(clock, 1, 2).cast("int") * 60 + F.substring(clock, 4, 2).cast("int")
     return F.when(ok, value)
 

@@ -13,7 +13,12 @@ from courtbook import vocabulary as V
 from courtbook.operators.stats import with_measures
 
 BITS_PER_WORD = 62
-MASK_WORDS = 2  # up to 124 substituted players per side and game; more raises an error
+
+
+def mask_words(plays: DataFrame) -> int:
+    """How many bitmask words hold the substituted players of any side of any game."""
+    sides = plays.where(F.col("sub").isNotNull()).groupBy("game_id", "side").agg(F.count_distinct("player").alias("n"))
+    return max(1, -(-(sides.agg(F.max("n")).first()[0] or 0) // BITS_PER_WORD))
 
 
 def on_court_stints(plays: DataFrame) -> DataFrame:
@@ -30,8 +35,8 @@ def on_court_stints(plays: DataFrame) -> DataFrame:
                          F.col("_end.clock_s").alias("end_clock_s"))
 
 
-def _lineup_masks(plays: DataFrame) -> DataFrame:
-    """Countable plays of each game with the on-court bitmask words of both sides (whole-game state).
+def _lineup_masks(plays: DataFrame, words: int) -> DataFrame:
+    """Countable plays of each game with the on-court bitmask ``words`` of both sides (whole-game state).
 
     Also adds ``_names`` (map ``side:bit`` -> player for the game) and each
     side's team id, all from windows over the game, so nothing joins back.
@@ -42,9 +47,6 @@ def _lineup_masks(plays: DataFrame) -> DataFrame:
     sheet = sheet.withColumn("_k", F.when(F.col("_is_sub"), F.dense_rank().over(rank_w) - 1))
     pw = Window.partitionBy("game_id", "side", "player", "_is_sub").orderBy("seq")
     sheet = sheet.withColumn("_prev", F.when(F.col("_is_sub"), F.lag(F.col("sub")).over(pw)))
-    sheet = sheet.withColumn("_ksafe", F.when(F.col("_k").isNull() | (F.col("_k") < BITS_PER_WORD * MASK_WORDS),
-                                              F.col("_k"))
-                                          .otherwise(F.raise_error(F.lit("too many players on one side"))))
     turned_on = (F.col("sub") == "IN") & ~F.col("_prev").eqNullSafe("IN")
     turned_off = (F.col("sub") == "OUT") & F.col("_prev").eqNullSafe("IN")
     sign = F.when(turned_on, 1).when(turned_off, -1).otherwise(0)
@@ -52,9 +54,9 @@ def _lineup_masks(plays: DataFrame) -> DataFrame:
     running = game_w.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = {}
     for side in ("home", "away"):
-        for word in range(MASK_WORDS):
-            in_word = (F.col("side") == side) & (F.floor(F.col("_ksafe") / BITS_PER_WORD) == word)
-            bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod(_ksafe, {BITS_PER_WORD}) AS INT))")
+        for word in range(words):
+            in_word = (F.col("side") == side) & (F.floor(F.col("_k") / BITS_PER_WORD) == word)
+            bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod(_k, {BITS_PER_WORD}) AS INT))")
             delta = F.when(F.col("_is_sub") & in_word, sign * bit).otherwise(F.lit(0).cast("long"))
             cols[f"_m_{side}_{word}"] = F.sum(delta).over(running)
         cols[f"_team_{side}"] = F.first(F.when(F.col("side") == side, F.col("team_id")), ignorenulls=True).over(game_w)
@@ -65,25 +67,29 @@ def _lineup_masks(plays: DataFrame) -> DataFrame:
 
 
 def lineup_plus_minus(plays: DataFrame) -> DataFrame:
-    """Points for and against each five-player unit, over countable non-substitution plays."""
-    sheet = _lineup_masks(plays)
+    """Points for and against each five-player unit, over countable non-substitution plays.
+
+    ``plays`` is read twice, first for the largest number of players on a side.
+    """
+    words = mask_words(plays)
+    sheet = _lineup_masks(plays, words)
     plays_ = sheet.where(~F.col("_is_sub"))
     per_side = []
     for side in ("home", "away"):
         per_side.append(F.struct(
             F.lit(side).alias("lside"),
             F.col(f"_team_{side}").alias("team_id"),
-            F.array(*[F.col(f"_m_{side}_{w}") for w in range(MASK_WORDS)]).alias("mask"),
+            F.array(*[F.col(f"_m_{side}_{w}") for w in range(words)]).alias("mask"),
             F.when(F.col("side") == side, F.col("points")).otherwise(0).alias("pf"),
             F.when(F.col("side") != side, F.col("points")).otherwise(0).alias("pa")))
     rows = plays_.select("game_id", "_names", F.explode(F.array(*per_side)).alias("x"))
     rows = rows.select("game_id", "_names", "x.*")
-    size = sum(F.bit_count(F.col("mask")[w]) for w in range(MASK_WORDS))
+    size = sum(F.bit_count(F.col("mask")[w]) for w in range(words))
     units = (rows.where(size == 5).groupBy("game_id", "lside", "mask")
                  .agg(F.first("team_id").alias("team_id"), F.first("_names").alias("names"),
                       F.count(F.lit(1)).alias("plays"), F.sum("pf").cast("long").alias("points_for"),
                       F.sum("pa").cast("long").alias("points_against")))
-    top = BITS_PER_WORD * MASK_WORDS - 1
+    top = BITS_PER_WORD * words - 1
     lineup = F.expr(
         f"array_sort(transform(filter(sequence(0, {top}), i -> "
         f"(shiftright(mask[CAST(floor(i / {BITS_PER_WORD}) AS INT)], CAST(pmod(i, {BITS_PER_WORD}) AS INT)) & 1) = 1), "

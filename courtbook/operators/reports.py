@@ -26,13 +26,18 @@ def countable_plays(plays: DataFrame) -> DataFrame:
     return with_measures(plays).where(F.col("countable"))
 
 
+def with_one_date(rows: DataFrame) -> DataFrame:
+    """Give all rows of a game its latest date; pages of one game may differ in it or lack it."""
+    return rows.withColumn("game_date", F.max("game_date").over(Window.partitionBy("game_id")))
+
+
 def team_report(plays: DataFrame, ordered: bool = True, keep_date: bool = False) -> DataFrame:
     """Team box score per (game_id, period, team_id) plus a TOTAL row per (game_id, team_id)."""
     scoped = explode_scopes(countable_plays(plays))
     keys = ["game_id", F.col("scope").alias("period"), "team_id"]
+    agg = scoped.groupBy(*keys).agg(*box_sum_exprs(), *([F.max("game_date").alias("game_date")] if keep_date else []))
     if keep_date:
-        keys.append("game_date")
-    agg = scoped.groupBy(*keys).agg(*box_sum_exprs())
+        agg = with_one_date(agg)
     cols = ["game_id", "period", "team_id"] + BOX_COLUMNS + (["game_date"] if keep_date else [])
     out = finish_box(agg).select(*cols)
     if ordered:
@@ -52,13 +57,14 @@ def player_scope_rows(plays: DataFrame, keep_date: bool = False) -> DataFrame:
     in_clock = F.sum(F.when(F.col("sub") == "IN", F.col("clock_s")))
     out_clock = F.sum(F.when(F.col("sub") == "OUT", F.col("clock_s")))
     keys = ["game_id", F.col("scope").alias("period"), "team_id", "player"]
-    if keep_date:
-        keys.append("game_date")
     agg = scoped.groupBy(*keys).agg(
         *box_sum_exprs(),
         (in_clock - out_clock).cast("long").alias("seconds"),
         F.sum("pm_part").cast("long").alias("plus_minus"),
+        *([F.max("game_date").alias("game_date")] if keep_date else []),
     )
+    if keep_date:
+        agg = with_one_date(agg)
     return finish_box(agg).withColumn("time", time_label(F.col("seconds")))
 
 

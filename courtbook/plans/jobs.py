@@ -108,10 +108,13 @@ def leading_scorer(plays: DataFrame) -> DataFrame:
     return totals.join(F.broadcast(best), "pts").agg(F.min("player").alias("player"))
 
 
-def player_range_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The leading scorer's totals over the default clock range (1Q 10:00 to 4Q 00:00) in every game."""
+def player_range_totals(spark: SparkSession, folder: str, player: str | None = None, start_q: str = "1Q",
+                        start_t: str = "10:00", end_q: str = "4Q", end_t: str = "00:00") -> DataFrame:
+    """A player's totals over a clock range in every game; without a name, those of the leading scorer."""
+    if player is not None:
+        return R.player_range_totals(JobContext(spark, folder).plays, player, start_q, start_t, end_q, end_t)
     ctx = JobContext(spark, folder, store_plays=True)
-    cond = R.range_filter()
+    cond = R.range_filter(start_q, start_t, end_q, end_t)
     rows = R.countable_plays(ctx.plays).where(cond).join(leading_scorer(ctx.plays), "player")
     agg = rows.groupBy("game_id", "team_id", "player").agg(*R.box_sum_exprs())
     return R.finish_box(agg).select("game_id", "team_id", "player", *R.BOX_COLUMNS)
@@ -209,7 +212,7 @@ def on_court_stints(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineup_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
     """Points scored and allowed by each five-player unit."""
-    return LU.lineup_plus_minus(JobContext(spark, folder).plays)
+    return LU.lineup_plus_minus(JobContext(spark, folder, store_plays=True).plays)
 
 
 def player_on_off(spark: SparkSession, folder: str) -> DataFrame:
