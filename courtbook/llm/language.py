@@ -55,14 +55,15 @@ class KernelClassifier:
     directions: np.ndarray
 
     @classmethod
-    def fit(cls, grams: np.ndarray, languages: list[str], landmarks: int = 256, ridge: float = 1.0) -> KernelClassifier:
-        """Learn from gram rows and their languages; the first rows, in the given order, are the landmarks."""
+    def fit(cls, texts: list[str], languages: list[str], landmarks: int = 256, ridge: float = 1.0) -> KernelClassifier:
+        """Learn from texts and their languages; the first texts, in the given order, are the landmarks."""
         names = sorted(set(languages))
-        chosen = grams[:landmarks]
+        chosen = gram_presence(pa.array(texts[:landmarks]))
         values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(float))
         kept = values > 1e-6 * values[-1]
         whiten = vectors[:, kept] / np.sqrt(values[kept])
-        features = (grams @ chosen.T) @ whiten
+        kernel = [gram_presence(pa.array(texts[k:k + 100])) @ chosen.T for k in range(0, len(texts), 100)]
+        features = np.concatenate(kernel) @ whiten
         targets = np.where(np.array(languages)[:, None] == np.array(names), 1.0, -1.0)
         solved = np.linalg.solve(features.T @ features + ridge * np.eye(features.shape[1]), features.T @ targets)
         return cls(names, (chosen.T @ (whiten @ solved)).astype(np.float32))
@@ -87,8 +88,7 @@ def fit_language_classifier(labelled: DataFrame, per_language: int = 500) -> Ker
     if not rows:
         return KernelClassifier([], np.zeros((_STARTS[-1], 0), np.float32))
     rows.sort(key=lambda row: (row["at"], row["text"], row["lang"]))
-    grams = np.concatenate([gram_presence(pa.array([row["text"] for row in rows[k:k + 200]])) for k in range(0, len(rows), 200)])
-    return KernelClassifier.fit(grams, [row["lang"] for row in rows])
+    return KernelClassifier.fit([row["text"] for row in rows], [row["lang"] for row in rows])
 
 
 def language(text: Column, classifier: KernelClassifier) -> Column:
