@@ -6,7 +6,7 @@ summarised without sending its rows to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from courtbook.operators.stats import with_measures
 
@@ -33,8 +33,9 @@ def approx_points_quantiles(report_total: DataFrame, schedule: DataFrame) -> Dat
 def approx_delivery_lag(play_feed: DataFrame) -> DataFrame:
     """Approximate p50/p95 of seconds between the first delivery of an event key and each delivery."""
     rows = play_feed.where(F.col("period").isNotNull())
-    first = F.min("received_at").over(Window.partitionBy("game_id", "period", "event_no"))
-    rows = rows.withColumn("lag_s", (F.unix_micros("received_at") - F.unix_micros(first)) / 1_000_000.0)
+    event = ["game_id", "period", "event_no"]
+    first = rows.groupBy(*event).agg(F.min("received_at").alias("first"))
+    rows = rows.join(first, event).withColumn("lag_s", (F.unix_micros("received_at") - F.unix_micros("first")) / 1_000_000.0)
     agg = rows.groupBy("game_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("lag_s", [0.5, 0.95], QUANTILE_ACCURACY).alias("q"),

@@ -46,13 +46,17 @@ def latest_page_snapshots(game_pages: DataFrame) -> DataFrame:
                       F.col("c.fetched_at").alias("fetched_at"), "snapshots", "error_fetches")
 
 
-def chosen_pages(game_pages: DataFrame, tabs: list[str]) -> DataFrame:
-    """The chosen snapshot of each (game_id, tab) among ``tabs``, with its HTML."""
+def chosen_pages(game_pages: DataFrame, tabs: list[str], skip_games: DataFrame | None = None) -> DataFrame:
+    """The chosen snapshot of each (game_id, tab) among ``tabs``, with its HTML.
+
+    The choice is made on narrow columns; only the chosen pages' HTML moves, at most once.
+    ``skip_games`` (a ``game_id`` column) leaves games out.
+    """
     pages = game_pages.where(F.col("tab").isin(*tabs))
-    agg = pages.groupBy("game_id", "tab").agg(
-        F.max(F.when(good_fetch(), F.struct("fetched_at", "page_id", "html"))).alias("c"))
-    return (agg.where(F.col("c").isNotNull())
-               .select("game_id", "tab", F.col("c.page_id").alias("page_id"), F.col("c.html").alias("html")))
+    chosen = latest_page_snapshots(pages).where(F.col("page_id").isNotNull())
+    if skip_games is not None:
+        chosen = chosen.join(skip_games.select("game_id").distinct(), "game_id", "left_anti")
+    return pages.join(chosen.select("page_id"), "page_id", "left_semi").select("game_id", "tab", "page_id", "html")
 
 
 def page_fetch_errors(game_pages: DataFrame) -> DataFrame:
@@ -71,37 +75,15 @@ def page_fetch_errors(game_pages: DataFrame) -> DataFrame:
                        truncated.alias("truncated"), "has_good"))
 
 
-PARSE_BYTES_PER_TASK = 16 * 1024 * 1024  # stored (compressed) page bytes per extraction task
-
-
-def parse_partitions(pages: DataFrame) -> int:
-    """Partitions for the extraction step: at least one per core, and about
-    ``PARSE_BYTES_PER_TASK`` of stored pages each, so Python parsing tasks stay
-    short however large the table (the shuffle size alone, being compressed,
-    would pack far too many pages into each task)."""
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        total = 0
-        for f in pages.inputFiles():
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    except Exception:
-        return cores
-    return max(cores, int(total // PARSE_BYTES_PER_TASK) + 1)
-
-
 def extract_pages(pages: DataFrame, parts: dict[str, tuple[str, str]], keep: list[str]) -> DataFrame:
-    """Run the per-page extraction over ``pages`` (which must hold ``html``).
+    """Run the per-page extraction over ``pages`` (which must hold ``page_id`` and ``html``).
 
     ``parts`` maps output column -> (kind, path below the page root); ``keep``
     lists input columns passed through. Output: ``keep`` + one column per part.
     """
     spark_fields = []
     arrow_fields = []
-    source = pages.select(*keep, "html").repartition(parse_partitions(pages), "game_id")
+    source = pages.select(*keep, "page_id", "html").repartition("page_id")
     for c in keep:
         spark_fields.append(f"`{c}` {source.schema[c].dataType.simpleString()}")
     for name, (kind, _) in parts.items():
@@ -132,9 +114,7 @@ def page_play_cells(game_pages: DataFrame, skip_games: DataFrame | None = None)
     Also returns ``n_cells`` (cells on the page) and the page's ``date_text``.
     ``skip_games`` (a ``game_id`` column) removes games before any HTML is parsed.
     """
-    pages = chosen_pages(game_pages, PERIOD_TABS)
-    if skip_games is not None:
-        pages = pages.join(skip_games.select("game_id").distinct(), "game_id", "left_anti")
+    pages = chosen_pages(game_pages, PERIOD_TABS, skip_games)
     parsed = extract_pages(pages, {"cells": ("cells", V.PLAYS_PATH), "date_text": ("text", V.DATE_PATH)},
                            ["game_id", "tab"])
     cells = parsed.select("game_id", F.col("tab").alias("period"), "date_text",
