@@ -94,7 +94,8 @@ def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document, of an edit of it and of the next one, and how alike they are.
 
     The edit puts the beginning of the next document in place of the last third. ``n_near`` counts
-    the other documents whose fingerprints differ in at most three bits.
+    the other documents whose fingerprints are as near as those of texts that share 80 % of their
+    five-word shingles.
     """
     def compare(rows: pa.RecordBatch, following: list[str]) -> pa.RecordBatch:
         texts = rows["text"].to_pylist()

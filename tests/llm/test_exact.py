@@ -155,6 +155,30 @@ def test_fingerprints_follow_the_text_and_its_next_document(spark, documents):
     assert near == {"0" * 32: 3, "0" * 31 + "7": 2, "f" + "0" * 31: 0, "8" + "0" * 15 + "1" + "0" * 15: 2}
 
 
+@pytest.mark.parametrize("radius,rows", [(0, 10), (3, 10), (19, 10), (19, 10 ** 7), (40, 10)])
+def test_near_fingerprints_equal_all_comparisons(spark, monkeypatch, radius, rows):
+    plan = fingerprints.block_plan(radius, rows)
+    monkeypatch.setattr(fingerprints, "block_plan", lambda *_: plan)
+    pick = random.Random(3)
+    prints = [pick.getrandbits(128) for _ in range(8)]
+    prints += [x ^ sum(1 << k for k in pick.sample(range(128), pick.randint(0, 45))) for x in prints for _ in range(20)]
+    table = spark.createDataFrame([(f"{x:032x}",) for x in prints], "fingerprint string")
+    found = {row["fingerprint"]: row["n_near"] for row in fingerprints.near_counts(table, radius).collect()}
+    assert found == {f"{x:032x}": sum((x ^ y).bit_count() <= radius for y in prints) - 1 for x in prints}
+
+
+def test_edited_texts_stay_within_the_default_radius(spark):
+    pick = random.Random(4)
+    word = lambda: "".join(pick.choices("abcdefgh", k=5))
+    near = 0
+    for _ in range(50):
+        text = [word() for _ in range(450)]
+        edited = [word() if k % 45 == 20 else x for k, x in enumerate(text)]  # shares 80 % of its five-word shingles
+        prints = fingerprints.simhash(pa.array([" ".join(text), " ".join(edited)]))
+        near += np.bitwise_count(prints[0] ^ prints[1]).sum() <= fingerprints.radius_of(0.8)
+    assert near >= 45
+
+
 def test_rules_and_templates_judge_urls(spark):
     rules = {"org/": "allow", "a.org/x/": "block", "com/de/": "block", "com/fr/": "allow"}
     pages = [(1, "http://M.A.org/x/1?q"), (2, "s://a.org/y"), (3, "x://ba.org/x/"), (4, None), (5, "a.com/de/"), (6, "http://b.com"),
