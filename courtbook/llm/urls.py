@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -48,14 +49,54 @@ def path_templates(pages: DataFrame, siblings: int = 50) -> DataFrame:
     return tree.join(wide, "host", "left").withColumn("template", F.concat(F.lit("/"), F.array_join(template, "/"))).drop("segments", "wide")
 
 
+def branch_shares(templates: DataFrame, share: float, strength: float) -> DataFrame:
+    """``template`` and its ``share`` of blocked pages, from ``n`` labels of which ``blocked`` are.
+
+    From the root of the tree on, the share of each branch is smoothed with ``strength`` pages of the
+    branch that it grows from. So a template without labels has the share of the branch around it.
+    """
+    segments = F.split(F.substring("template", 2, 1 << 30), "/")
+    beginnings = F.transform(segments, lambda _, at: F.array_join(F.slice(segments, 1, at + 1), "/"))
+    branches = templates.select("template", "n", "blocked", F.posexplode(beginnings).alias("at", "branch"))
+    counts = branches.groupBy("at", "branch").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+    path = branches.select("template", "at", "branch").join(counts, ["at", "branch"]).groupBy("template").agg(
+        F.sort_array(F.collect_list(F.struct("at", "n", "blocked"))).alias("path"))
+    grown = F.aggregate("path", F.lit(share), lambda prior, x: (x["blocked"] + strength * prior) / (x["n"] + strength))
+    return path.select("template", grown.alias("share"))
+
+
+def merge_similar(groups: list[tuple[float, int, int]], errors: float = 2.0) -> list[tuple[float, float]]:
+    """Merge groups of branches (share, labels, blocked ones) as long as two neighbours are similar.
+
+    Two groups are similar if their shares of blocked labels lie within so many standard errors. The
+    most similar ones merge first. Returns the largest share in each merged group, and its common share.
+    """
+    def apart(a: tuple[float, int, int], b: tuple[float, int, int]) -> float:
+        if not a[1] or not b[1]:
+            return 0.0
+        common = (a[2] + b[2]) / (a[1] + b[1])
+        error = math.sqrt(common * (1 - common) * (1 / a[1] + 1 / b[1]))
+        return abs(a[2] / a[1] - b[2] / b[1]) / error if error else 0.0
+
+    groups = sorted(groups)
+    while len(groups) > 1:
+        distances = [apart(a, b) for a, b in zip(groups, groups[1:])]
+        k = distances.index(min(distances))
+        if distances[k] > errors:
+            break
+        a, b = groups[k:k + 2]
+        groups[k:k + 2] = [(b[0], a[1] + b[1], a[2] + b[2])]
+    return [(last, blocked / n if n else last) for last, n, blocked in groups]
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str], strength: float = 5.0) -> DataFrame:
     """``page_id, host, path, rule, verdict`` and ``template, blocked_share`` of every row.
 
     ``rules`` maps rules to ``allow`` or ``block``. Pages that a rule decides are the labels of the
-    template tree. A template's share of blocked pages is smoothed with ``strength`` pages of the
-    share that the same template has on all hosts, and that with the share of all pages. A template
-    within two standard errors of all templates of its host merges with them. From one half on, its
-    pages are blocked. Null addresses have an empty host and path and are judged as such.
+    template tree. Over all hosts, templates with similar shares of blocked pages merge, wherever they
+    are in the tree, and take their common share. On each host, a template's own labels are smoothed
+    with ``strength`` pages of that share. From one half on, its pages are blocked. Null addresses have
+    an empty host and path and are judged as such.
     """
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
@@ -64,18 +105,15 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], strength: float = 5.0) -
     judged = materialize(path_templates(judged).withColumn("by_rule", by_rule), "urls")
 
     nodes = judged.groupBy("host", "template").agg(F.count("rule").alias("n"), F.count_if(F.col("by_rule") == "block").alias("blocked"))
-    total = nodes.agg(F.sum("blocked").alias("blocked"), F.sum("n").alias("n")).first()
+    templates = nodes.groupBy("template").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"))
+    total = templates.agg(F.sum("blocked").alias("blocked"), F.sum("n").alias("n")).first()
     share = ((total["blocked"] or 0) + 1) / ((total["n"] or 0) + 2)
-    smoothed = lambda blocked, n, prior: (blocked + strength * prior) / (n + strength)
-    everywhere = nodes.groupBy("template").agg(smoothed(F.sum("blocked"), F.sum("n"), share).alias("prior"))
-    hosts = nodes.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("blocked").alias("host_blocked"))
-    pooled = F.try_divide(F.col("host_blocked"), F.col("host_n"))
-    similar = F.abs(F.try_divide(F.col("blocked"), F.col("n")) - pooled) <= 2 * F.sqrt(F.try_divide(pooled * (1 - pooled), F.col("n")))
-    merged = F.coalesce((F.col("n") > 0) & similar, F.lit(False))
-    nodes = nodes.join(hosts, "host").join(everywhere, "template").select(
-        "host", "template", F.when(merged, smoothed(F.col("host_blocked"), F.col("host_n"), F.col("prior")))
-        .otherwise(smoothed(F.col("blocked"), F.col("n"), F.col("prior"))).alias("blocked_share"))
+    shares = branch_shares(templates, share, strength).withColumn("share", F.round("share", 3))
+    alike = templates.join(shares, "template").groupBy("share").agg(F.sum("n"), F.sum("blocked")).collect()  # 1001 rows at most
+    merged = merge_similar([tuple(row) for row in alike])
+    common = F.coalesce(*(F.when(F.col("share") <= last, F.lit(value)) for last, value in merged), F.lit(share))
+    nodes = nodes.join(shares.select("template", common.alias("prior")), "template").select(
+        "host", "template", ((F.col("blocked") + strength * F.col("prior")) / (F.col("n") + strength)).alias("blocked_share"))
     learned = F.when(F.col("blocked_share") >= 0.5, "block").otherwise("allow")
     return judged.join(nodes, ["host", "template"]).select(
         "page_id", "host", "path", "rule", F.coalesce("by_rule", learned).alias("verdict"), "template", "blocked_share")
-

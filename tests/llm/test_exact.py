@@ -187,3 +187,14 @@ def test_rules_and_templates_judge_urls(spark):
     assert [rows[k]["rule"] for k in (1, 2, 3, 4, 5, 6, 11, 60)] == ["a.org/x/", "org/", "org/", None, None, None, "com/de/", None]
     assert (rows[1]["host"], rows[1]["path"], rows[4]["host"], rows[5]["path"]) == ("m.a.org", "/x/1", "", "")
     assert [rows[k]["verdict"] for k in (1, 2, 11, 12, 60, 61)] == ["block", "allow", "block", "allow", "block", "allow"]
+
+
+def test_similar_branches_get_one_verdict(spark):
+    branches = [("de", "", 57, 100), ("de", "/", 9, 20), ("fr", "", 0, 60), ("fr", "/", 0, 9)]
+    pages = [(f"http://{'bad' if k < blocked else 'good'}.com/{name}/{k}{end}",) for name, end, blocked, n in branches for k in range(n)]
+    pages += [(f"http://c.net/{name}/5{end}",) for name, end, *_ in branches] + [("http://c.net/de/5/new/",)]
+    table = spark.createDataFrame(pages, "url string").selectExpr("monotonically_increasing_id() as page_id", "url")
+    found = {row["path"]: row for row in urls.judge_urls(table, {"bad.com/": "block", "good.com/": "allow"}).where("rule is null").collect()}
+    assert {path: row["verdict"] for path, row in found.items()} == {
+        "/de/5": "block", "/de/5/": "block", "/fr/5": "allow", "/fr/5/": "allow", "/de/5/new/": "block"}
+    assert found["/de/5"]["blocked_share"] == found["/de/5/"]["blocked_share"] == pytest.approx(66 / 120)
