@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from courtbook.llm.language import UNDETERMINED, fit_language_classifier, language
+from courtbook.llm.language import UNDETERMINED, fit_language_classifier, language, least_score
 from courtbook.llm.near_duplicates import near_duplicate_groups
 from courtbook.llm.packing import packed_documents
-from courtbook.llm.queries import read, vocabulary
+from courtbook.llm.queries import fold, read, vocabulary
 from courtbook.llm.repeats import remove_repeats
 from courtbook.llm.toxicity import fit_toxicity_grammar, toxicity
 from courtbook.session import materialize
@@ -29,10 +29,17 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_undetermined(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in a language, which goes into ``lang`` where it was null."""
-    found = documents.withColumn("found", language(F.col("text"), fit_language_classifier(documents))["lang_pred"])
-    kept = found.where(F.coalesce("found", F.lit("")) != UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "found")).select(*COLUMNS)
+    """Documents written in a known language, which goes into ``lang`` where it was null.
+
+    The classifier learns from two of three folds. Documents that score less than nearly all labelled
+    ones of the third are in no language that it knows.
+    """
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    classifier = fit_language_classifier(documents.where(~held_out))
+    least = least_score(documents.where(held_out), classifier)
+    found = documents.withColumn("found", language(F.col("text"), classifier))
+    kept = found.where((F.coalesce("found.lang_pred", F.lit("")) != UNDETERMINED) & (F.coalesce("found.score", F.lit(1.0)) >= least))
+    return kept.withColumn("lang", F.coalesce("lang", "found.lang_pred")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,3 +110,13 @@ def language(text: Column, classifier: KernelClassifier) -> Column:
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     unknown = F.struct(F.lit(None).cast("string").alias("lang_pred"), F.lit(None).cast("double").alias("score"))
     return F.when(~F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), undetermined).otherwise(predict(text) if classifier.languages else unknown)
+
+
+def least_score(held_out: DataFrame, classifier: KernelClassifier, lost: float = 0.002) -> float:
+    """The score that all but the share ``lost`` of ``text, lang`` rows reach that the classifier did not learn from.
+
+    Texts in other languages and gibberish mostly score less. Without such rows it is 0.
+    """
+    usable = held_out.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    scores = usable.select(language(F.col("text"), classifier)["score"].alias("score"))
+    return scores.agg(F.percentile_approx("score", lost, 10_000)).first()[0] or 0.0

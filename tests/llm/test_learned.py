@@ -1,5 +1,7 @@
 """Learned operators on held-out rows, and jobs over empty tables."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,17 @@ def test_texts_without_letters_are_undetermined(spark, text, expected):
     assert rows.select(language(F.col("text"), fit_language_classifier(labelled))["lang_pred"]).first()[0] == expected
 
 
+def test_texts_in_no_known_language_go_and_others_stay(spark, data_root):
+    documents = queries.read(spark, f"{data_root}/sf0.1", "documents").select(*corpus_pipeline.COLUMNS)
+    pick = random.Random(6)
+    gibberish = [" ".join("".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(2, 9))) for _ in range(300)) for _ in range(20)]  # made up
+    polish = "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem."
+    foreign = spark.createDataFrame([(-k, text, None, "", len(text)) for k, text in enumerate([polish, *gibberish], 1)], documents.schema)
+    kept = corpus_pipeline.drop_undetermined(spark, documents.union(foreign), "").select("doc_id").collect()
+    assert sum(row["doc_id"] < 0 for row in kept) <= 1
+    assert sum(row["doc_id"] >= 0 for row in kept) >= 0.99 * documents.count()
+
+
 def test_stages_accept_empty_tables(spark, tmp_path):
     documents = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
