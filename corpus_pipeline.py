@@ -18,8 +18,9 @@ from courtbook.session import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-#: Fifty words of prose take more bytes than this.
-PASSAGE_BYTES = 240
+#: Passages of so many words are cut if they repeat, and the fewest bytes that they can take.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that several of them share."""
-    cut = remove_repeats(documents, PASSAGE_BYTES, ("doc_id", "lang", "source"))
+    """All documents, without the passages of more than fifty words that several of them share."""
+    cut = remove_repeats(documents, PASSAGE_BYTES, ("doc_id", "lang", "source"), PASSAGE_WORDS)
     text = F.try_validate_utf8(F.col("kept").cast("string"))
     text = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)

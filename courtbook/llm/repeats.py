@@ -194,18 +194,37 @@ def _by_windows(contents: DataFrame, length: int) -> DataFrame:
     return windows.where("n = 1").join(often, keys).select("doc_id", "text_hash", "start", (F.col("start") + length).alias("end"))
 
 
-def remove_repeats(documents: DataFrame, length: int, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def passages(spans: list[tuple[int, int]], length: int) -> list[tuple[int, int]]:
+    """Join spans whose repeated windows follow each other. Spans that only touch or overlap are different passages."""
+    found = []
+    for start, end in sorted(spans):
+        if found and start <= found[-1][1] - length + 1:
+            found[-1] = found[-1][0], max(found[-1][1], end)
+        else:
+            found.append((start, end))
+    return found
+
+
+def whole_words(text: bytes, start: int, end: int) -> int:
+    """The number of words that lie wholly between two places."""
+    cut = sum(0 < at < len(text) and not text[at - 1:at].isspace() and not text[at:at + 1].isspace() for at in (start, end))
+    return max(0, len(text[start:end].split()) - cut)
+
+
+def remove_repeats(documents: DataFrame, length: int, columns: tuple[str, ...] = ("doc_id",), least_words: int = 0) -> DataFrame:
     """``columns`` and ``n_bytes, removed, kept`` of every row.
 
     ``removed`` lists the maximal runs of bytes in ``repeated_spans`` and ``kept`` is the rest, as
-    bytes, since a run may begin within a character. A null text counts as empty.
+    bytes, since a run may begin within a character. Passages with fewer than ``least_words`` whole
+    words stay. A null text counts as empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             rows = []
             for text, spans in zip(part["text"].cast(pa.binary()).to_pylist(), part["spans"].to_pylist()):
                 text, removed, kept, end = text or b"", [], [], 0
-                for start, stop in sorted((x["start"], x["end"]) for x in spans or ()):
+                found = passages([(x["start"], x["end"]) for x in spans or ()], length)
+                for start, stop in (x for x in found if not least_words or whole_words(text, *x) >= least_words):
                     if removed and start <= end:
                         removed[-1]["end"] = end = max(end, stop)
                     else:

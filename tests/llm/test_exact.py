@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from courtbook.llm import fingerprints, nearest, packing, repeats, tokens, unigram, urls
 from courtbook.llm.near_duplicates import near_duplicate_groups
 
@@ -107,6 +108,20 @@ def test_removed_bytes_equal_a_count_of_all_windows(documents, monkeypatch, leng
     assert sorted(found, key=key) == sorted(expected, key=key)
 
 
+def test_repeated_passages_are_measured_in_words(spark):
+    pick = random.Random(8)
+    words = lambda n, size: " ".join("".join(pick.choices("abcdefghijklmnop", k=size)) for _ in range(n))
+    short, least, few, one, two = words(55, 2), words(51, 1), words(40, 9), words(30, 6), words(30, 6)
+    own = [words(20, 7) for _ in range(12)]
+    texts = [f"{own[0]} {short} {own[1]}", f"{own[2]} {short} {own[3]}", f"{own[4]} {few} {own[5]}", f"{own[6]} {few} {own[7]}",
+             f"{own[8]} {one} {two}", f"{one} {own[9]}", f"{two} {own[10]}", f"{least}", f"{least} {own[11]}"]
+    table = spark.createDataFrame([(k, text, "en", "", len(text)) for k, text in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    letters = lambda *parts: "".join(parts).replace(" ", "")  # the spaces around a passage go with it
+    kept = {row["doc_id"]: letters(row["text"]) for row in corpus_pipeline.cut_repeated_passages(spark, table, "").collect()}
+    assert kept == {0: letters(own[0], own[1]), 1: letters(own[2], own[3]), 7: "", 8: letters(own[11]),
+                    **{k: letters(texts[k]) for k in range(2, 7)}}
+
+
 def test_nearest_vectors_equal_all_products(spark):
     pick = np.random.default_rng(5)
     rows = [(k, [float(x) for x in pick.integers(-3, 4, 6) / 8], None) for k in range(120)]
