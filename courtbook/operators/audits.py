@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from courtbook import vocabulary as V
 from courtbook.functions.text import clean_text
 from courtbook.operators.plays import feed_winners, parse_raw_plays
-from courtbook.sources.pages import PERIOD_TABS, latest_page_snapshots
+from courtbook.sources.pages import PERIOD_TABS, latest_page_snapshots, stripped
 
 FEED_COLUMNS = ["msg_id", "game_id", "period", "event_no", "home_text", "clock", "away_text", "received_at"]
 
@@ -70,7 +70,8 @@ def name_variants(play_feed: DataFrame) -> DataFrame:
     """Player names written in more than one raw form that clean to the same name."""
     raw = (F.when(F.col("home_text").rlike(r"(?U)\S"), F.col("home_text"))
             .when(F.col("away_text").rlike(r"(?U)\S"), F.col("away_text")))
-    tokens = F.filter(F.split(raw, " "), lambda t: t != V.FOULED_OUT)
+    text = stripped(F.array_join(F.filter(F.split(raw, " "), lambda t: t != V.FOULED_OUT), " "))
+    tokens = F.split(text, " ")
     n = F.size(tokens)
     raw_player = F.when(n >= 2, F.array_join(F.slice(tokens, F.lit(1), n - 1), " "))
     rows = play_feed.select(raw_player.alias("raw")).where(F.col("raw").isNotNull())

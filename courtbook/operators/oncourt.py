@@ -56,18 +56,3 @@ def with_margin_contribution(scoped: DataFrame) -> DataFrame:
     return (df.withColumn("pm_part", F.coalesce(part, F.lit(0)).cast("long"))
               .drop("_pts", "_cum_all", "_cum_team", "_tot_all", "_tot_team", "_net", "_final",
                     "_is_sub", "_next_net"))
-
-
-def on_court_flags(scoped: DataFrame) -> DataFrame:
-    """For every play of a scope, whether each (team, player) of the scope's subs is on court.
-
-    Returns the plays with a ``state`` column per substitution interval: rows
-    ``(game_id, scope, team_id, player, from_seq, to_seq)`` meaning on court for
-    plays with ``from_seq < seq < to_seq`` (``to_seq`` null = to the end).
-    """
-    subs = scoped.where(F.col("sub").isNotNull())
-    w = Window.partitionBy("game_id", "scope", "team_id", "player").orderBy("seq")
-    subs = subs.withColumn("_next", F.lead("seq").over(w))
-    return (subs.where(F.col("sub") == "IN")
-                .select("game_id", "scope", "team_id", "player",
-                        F.col("seq").alias("from_seq"), F.col("_next").alias("to_seq")))

@@ -147,7 +147,7 @@ def page_play_log_full(game_pages: DataFrame, schedule: DataFrame, play_feed: Da
     cells = page_play_cells(game_pages, skip_games=play_feed)
     raw = cells.select(
         "game_id", "period",
-        (F.col("n_cells") - F.col("pos")).cast("int").alias("event_no"),
+        (F.col("n_cells") - F.col("pos")).alias("event_no"),
         F.col("home").alias("home_text"), "clock", F.col("away").alias("away_text"),
         (F.col("n_items") == 3).alias("cell_ok"),
         page_date(F.col("date_text")).alias("game_date"),

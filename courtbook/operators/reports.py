@@ -89,11 +89,12 @@ def playing_time(plays: DataFrame) -> DataFrame:
 
 
 def plus_minus(plays: DataFrame) -> DataFrame:
-    """Score margin of each player while on court, per period and for the game (state carried)."""
+    """Score margin of each player while on court, per period and for the game (state carried), in that order."""
     scoped = explode_scopes(countable_plays(plays)).repartition("game_id")
     scoped = with_margin_contribution(scoped)
     return (scoped.groupBy("game_id", F.col("scope").alias("period"), "team_id", "player")
-                  .agg(F.sum("pm_part").cast("long").alias("plus_minus")))
+                  .agg(F.sum("pm_part").cast("long").alias("plus_minus"))
+                  .orderBy("game_id", scope_order("period"), "team_id", "player"))
 
 
 def clean_name(name: str) -> str:

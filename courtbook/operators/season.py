@@ -22,43 +22,6 @@ STAT_INT_COLUMNS = [
 ]
 
 
-def parsed_box_pages(game_pages: DataFrame) -> DataFrame:
-    """One row per chosen box page: header texts, date text and the four tables."""
-    pages = PG.chosen_pages(game_pages, [PG.BOX_TAB])
-    parts = {"home_text": ("text", V.HOME_TEAM_PATH), "away_text": ("text", V.AWAY_TEAM_PATH),
-             "date_text": ("text", V.DATE_PATH)}
-    parts.update({f"{side}_{part}": ("table", path) for (side, part), path in V.BOX_PATHS.items()})
-    return PG.extract_pages(pages, parts, ["game_id"])
-
-
-def _strip(col):
-    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
-
-
-def headers_from_parsed(parsed: DataFrame, teams: DataFrame) -> DataFrame:
-    """Home/away team texts, game date and team ids by exact team name."""
-    heads = parsed.select("game_id", _strip(F.col("home_text")).alias("home_team"),
-                          _strip(F.col("away_text")).alias("away_team"),
-                          PG.page_date(F.col("date_text")).alias("game_date"))
-    names = F.broadcast(teams.select("team_id", "team_name"))  # fixed-size dimension (one row per team)
-    home = names.select(F.col("team_name").alias("home_team"), F.col("team_id").alias("home_team_id"))
-    away = names.select(F.col("team_name").alias("away_team"), F.col("team_id").alias("away_team_id"))
-    return (heads.join(home, "home_team", "left").join(away, "away_team", "left")
-                 .select("game_id", "home_team", "away_team", "game_date", "home_team_id", "away_team_id"))
-
-
-def box_tables_from_parsed(parsed: DataFrame) -> DataFrame:
-    """Rows of the four tables with flattened headers."""
-    tables = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(part).alias("part"),
-                                F.col(f"{side}_{part}").alias("t")) for (side, part) in V.BOX_PATHS])
-    exploded = (parsed.select("game_id", F.explode(tables).alias("x"))
-                      .where(F.col("x.t").isNotNull())
-                      .select("game_id", F.col("x.side").alias("side"), F.col("x.part").alias("part"),
-                              F.col("x.t.headers").alias("headers"),
-                              F.posexplode(F.col("x.t.rows")).alias("row_no", "cells")))
-    return exploded.select("game_id", "side", "part", F.col("row_no").cast("int"), "headers", "cells")
-
-
 def season_labels(headers: DataFrame, schedule: DataFrame) -> DataFrame:
     """Label every season by the calendar years of its games' page dates, e.g. ``2023-2024``."""
     dated = headers.where(F.col("game_date").isNotNull()).select("game_id", "game_date")
@@ -88,7 +51,7 @@ def season_box_rows(parsed: DataFrame) -> DataFrame:
             F.arrays_zip(F.coalesce(names.rows, F.array()).alias("n"),
                          F.coalesce(stats.rows, F.array()).alias("s")).alias("pairs")))
     rows = parsed.select("game_id", "date_text", F.explode(F.array(*sides)).alias("x"))
-    rows = rows.select("game_id", "date_text", "x.side", _strip(F.col("x.team_text")).alias("team"),
+    rows = rows.select("game_id", "date_text", "x.side", PG.stripped(F.col("x.team_text")).alias("team"),
                        "x.name_headers", "x.stat_headers",
                        F.posexplode("x.pairs").alias("row_no", "pair"))
     names_map = _cells_map(F.col("name_headers"), F.col("pair.n"))

@@ -47,7 +47,7 @@ class JobContext:
     @cached_property
     def parsed_box_pages(self) -> DataFrame:
         """Chosen box pages parsed once and stored, so later branches reuse them."""
-        from courtbook.operators.season import parsed_box_pages
+        from courtbook.sources.pages import parsed_box_pages
         from courtbook.session import materialize
         return materialize(parsed_box_pages(self.t.game_pages), "box-pages")
 

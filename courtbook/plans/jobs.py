@@ -68,12 +68,12 @@ def page_play_cells(spark: SparkSession, folder: str) -> DataFrame:
 def game_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Teams and date of each game read from its stored box-score page."""
     ctx = JobContext(spark, folder)
-    return PG.game_headers(ctx.t.game_pages, ctx.t.teams)
+    return PG.game_headers(PG.parsed_box_pages(ctx.t.game_pages), ctx.t.teams)
 
 
 def page_box_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The four box-score tables of every chosen box page as rows of cells."""
-    return PG.page_box_tables(JobContext(spark, folder).t.game_pages)
+    return PG.page_box_tables(PG.parsed_box_pages(JobContext(spark, folder).t.game_pages))
 
 
 # ---- box scores --------------------------------------------------------------
@@ -293,7 +293,7 @@ def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 def season_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar-year label of every season from its games' page dates."""
     ctx = JobContext(spark, folder)
-    return SE.season_labels(PG.game_headers(ctx.t.game_pages, ctx.t.teams), ctx.schedule)
+    return SE.season_labels(PG.game_headers(PG.parsed_box_pages(ctx.t.game_pages), ctx.t.teams), ctx.schedule)
 
 
 def _season_box(ctx: JobContext) -> DataFrame:

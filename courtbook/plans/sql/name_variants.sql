@@ -1,4 +1,5 @@
--- Raw player parts of feed texts (chosen side, 5반칙 tokens removed, split on single spaces)
+-- Raw player parts of feed texts (chosen side, 5반칙 tokens removed, white space at both ends stripped,
+-- split on single spaces)
 -- grouped by their cleaned form; names with at least two raw forms.
 WITH chosen AS (
   SELECT CASE
@@ -7,7 +8,12 @@ WITH chosen AS (
   END AS raw
   FROM play_feed
 ),
-toks AS (SELECT list_filter(string_split(raw, ' '), lambda t: t <> '5반칙') AS t FROM chosen WHERE raw IS NOT NULL),
+kept AS (
+  SELECT regexp_replace(array_to_string(list_filter(string_split(raw, ' '), lambda t: t <> '5반칙'), ' '),
+    '^[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS text
+  FROM chosen WHERE raw IS NOT NULL
+),
+toks AS (SELECT string_split(text, ' ') AS t FROM kept),
 parts AS (SELECT array_to_string(t[1:len(t) - 1], ' ') AS raw_player FROM toks WHERE len(t) >= 2),
 forms AS (
   SELECT raw_player, count(*) AS n,

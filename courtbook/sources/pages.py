@@ -2,32 +2,19 @@
 cells and box-score tables from it.
 
 Snapshot choice is one aggregate per (game_id, tab) with partial aggregation,
-so re-fetches of one page never pile up in one task. Only the chosen snapshot's
-HTML reaches the Python extraction step (``mapInArrow``), after the columns it
-needs have been selected.
+so re-fetches of one page never pile up in one task. Only chosen snapshots are parsed.
 """
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from courtbook import vocabulary as V
-from courtbook.sources.html_extract import extract_page
-from courtbook.shipping import ship_by_value
+from courtbook.sources import page_xml as X
 
 PERIOD_TABS = list(V.PERIODS)
 BOX_TAB = "box"
-
-_CELL_FIELDS = [("pos", pa.int32(), "int"), ("n_items", pa.int32(), "int"), ("home", pa.string(), "string"),
-                ("clock", pa.string(), "string"), ("away", pa.string(), "string")]
-_KIND_TYPES = {
-    "text": (pa.string(), "string"),
-    "cells": (pa.list_(pa.struct([(n, t) for n, t, _ in _CELL_FIELDS])),
-              "array<struct<" + ",".join(f"{n}:{d}" for n, _, d in _CELL_FIELDS) + ">>"),
-    "table": (pa.struct([("headers", pa.list_(pa.string())), ("rows", pa.list_(pa.list_(pa.string())))]),
-              "struct<headers:array<string>,rows:array<array<string>>>"),
-}
+BOX_TABLES = [(side, part) for side in ("home", "away") for part in ("names", "stats")]
 
 
 def good_fetch() -> F.Column:
@@ -49,14 +36,14 @@ def latest_page_snapshots(game_pages: DataFrame) -> DataFrame:
 def chosen_pages(game_pages: DataFrame, tabs: list[str], skip_games: DataFrame | None = None) -> DataFrame:
     """The chosen snapshot of each (game_id, tab) among ``tabs``, with its HTML.
 
-    The choice is made on narrow columns; only the chosen pages' HTML moves, at most once.
+    Pages are read and moved once: the newest HTML travels through the aggregate that chooses it.
     ``skip_games`` (a ``game_id`` column) leaves games out.
     """
-    pages = game_pages.where(F.col("tab").isin(*tabs))
-    chosen = latest_page_snapshots(pages).where(F.col("page_id").isNotNull())
+    pages = game_pages.where(F.col("tab").isin(*tabs) & good_fetch())
     if skip_games is not None:
-        chosen = chosen.join(skip_games.select("game_id").distinct(), "game_id", "left_anti")
-    return pages.join(chosen.select("page_id"), "page_id", "left_semi").select("game_id", "tab", "page_id", "html")
+        pages = pages.join(skip_games.select("game_id").distinct(), "game_id", "left_anti")
+    newest = pages.groupBy("game_id", "tab").agg(F.max(F.struct("fetched_at", "page_id", "html")).alias("p"))
+    return newest.select("game_id", "tab", "p.*")
 
 
 def page_fetch_errors(game_pages: DataFrame) -> DataFrame:
@@ -75,53 +62,39 @@ def page_fetch_errors(game_pages: DataFrame) -> DataFrame:
                        truncated.alias("truncated"), "has_good"))
 
 
-def extract_pages(pages: DataFrame, parts: dict[str, tuple[str, str]], keep: list[str]) -> DataFrame:
-    """Run the per-page extraction over ``pages`` (which must hold ``page_id`` and ``html``).
+def parsed_period_pages(pages: DataFrame) -> DataFrame:
+    """Chosen period pages with their ``date_text`` and ``cells`` (an array of texts per play)."""
+    keys = [c for c in pages.columns if c != "html"]
+    parsed = pages.select(*keys, X.page_tree(F.col("html"), X.PLAYS_SCHEMA).alias("page"))
+    return parsed.select(*keys, X.date_text(F.col("page")).alias("date_text"), X.play_cells(F.col("page")).alias("cells"))
 
-    ``parts`` maps output column -> (kind, path below the page root); ``keep``
-    lists input columns passed through. Output: ``keep`` + one column per part.
-    """
-    spark_fields = []
-    arrow_fields = []
-    source = pages.select(*keep, "page_id", "html").repartition("page_id")
-    for c in keep:
-        spark_fields.append(f"`{c}` {source.schema[c].dataType.simpleString()}")
-    for name, (kind, _) in parts.items():
-        arrow_type, ddl = _KIND_TYPES[kind]
-        spark_fields.append(f"`{name}` {ddl}")
-        arrow_fields.append((name, arrow_type))
-    root_id = V.PAGE_ROOT_ID
-    part_spec = dict(parts)
-    keep_cols = list(keep)
-
-    def run(batches):
-        for batch in batches:
-            data = batch.to_pydict()
-            out = {c: data[c] for c in keep_cols}
-            extracted = [extract_page(h, root_id, part_spec) for h in data["html"]]
-            for name, arrow_type in arrow_fields:
-                out[name] = pa.array([e[name] for e in extracted], type=arrow_type)
-            yield pa.RecordBatch.from_pydict(
-                {c: (out[c] if isinstance(out[c], pa.Array) else pa.array(out[c], type=batch.schema.field(c).type))
-                 for c in keep_cols + [n for n, _ in arrow_fields]})
-
-    return source.mapInArrow(run, ", ".join(spark_fields))
+
+def parsed_box_pages(game_pages: DataFrame) -> DataFrame:
+    """One row per chosen box page: header texts, date text and the four tables."""
+    page = F.col("page")
+    parsed = chosen_pages(game_pages, [BOX_TAB]).select("game_id", X.page_tree(F.col("html"), X.BOX_SCHEMA).alias("page"))
+    return parsed.select("game_id", X.team_text(page, "home").alias("home_text"), X.team_text(page, "away").alias("away_text"),
+                         X.date_text(page).alias("date_text"),
+                         *[X.box_table(page, side, part).alias(f"{side}_{part}") for side, part in BOX_TABLES])
 
 
 def page_play_cells(game_pages: DataFrame, skip_games: DataFrame | None = None) -> DataFrame:
     """Raw play cells of every chosen period page, in page order (``pos`` 0-based).
 
-    Also returns ``n_cells`` (cells on the page) and the page's ``date_text``.
-    ``skip_games`` (a ``game_id`` column) removes games before any HTML is parsed.
+    Also returns ``n_cells`` (cells on the page) and the page's ``date_text``. The texts of a cell
+    that doesn't have exactly three items are null. ``skip_games`` (a ``game_id`` column) removes
+    games before any HTML is parsed.
     """
-    pages = chosen_pages(game_pages, PERIOD_TABS, skip_games)
-    parsed = extract_pages(pages, {"cells": ("cells", V.PLAYS_PATH), "date_text": ("text", V.DATE_PATH)},
-                           ["game_id", "tab"])
-    cells = parsed.select("game_id", F.col("tab").alias("period"), "date_text",
-                          F.size("cells").alias("n_cells"), F.explode("cells").alias("c"))
-    return cells.select("game_id", "period", F.col("c.pos").alias("pos"), F.col("c.n_items").alias("n_items"),
-                        F.col("c.home").alias("home"), F.col("c.clock").alias("clock"),
-                        F.col("c.away").alias("away"), "n_cells", "date_text")
+    parsed = parsed_period_pages(chosen_pages(game_pages, PERIOD_TABS, skip_games))
+    cells = parsed.select("game_id", F.col("tab").alias("period"), "date_text", F.size("cells").alias("n_cells"),
+                          F.posexplode_outer("cells").alias("pos", "texts")).where(F.col("pos").isNotNull())
+    return cells.select("game_id", "period", "pos", F.size("texts").alias("n_items"), *cell_texts(F.col("texts")),
+                        "n_cells", "date_text")
+
+
+def cell_texts(texts: F.Column) -> list[F.Column]:
+    """``home``, ``clock`` and ``away`` of a play cell; null unless it has exactly three items."""
+    return [F.when(F.size(texts) == 3, F.get(texts, i)).alias(name) for i, name in enumerate(("home", "clock", "away"))]
 
 
 def page_date(date_text: F.Column) -> F.Column:
@@ -129,15 +102,15 @@ def page_date(date_text: F.Column) -> F.Column:
     return F.try_to_date(F.substring(date_text, 1, 10), "yyyy.MM.dd")
 
 
-def game_headers(game_pages: DataFrame, teams: DataFrame) -> DataFrame:
-    """Teams and date read from each game's chosen box-score page, with team ids by exact name."""
-    pages = chosen_pages(game_pages, [BOX_TAB])
-    parsed = extract_pages(pages, {"home_text": ("text", V.HOME_TEAM_PATH),
-                                   "away_text": ("text", V.AWAY_TEAM_PATH),
-                                   "date_text": ("text", V.DATE_PATH)}, ["game_id"])
-    heads = parsed.select("game_id", F.trim(F.regexp_replace("home_text", r"(?U)^\s+|\s+$", "")).alias("home_team"),
-                          F.trim(F.regexp_replace("away_text", r"(?U)^\s+|\s+$", "")).alias("away_team"),
-                          page_date(F.col("date_text")).alias("game_date"))
+def stripped(text: F.Column) -> F.Column:
+    """The text without white space at both ends."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
+def game_headers(box_pages: DataFrame, teams: DataFrame) -> DataFrame:
+    """Teams and date of each game read from its parsed box page, with team ids by exact name."""
+    heads = box_pages.select("game_id", stripped(F.col("home_text")).alias("home_team"),
+                             stripped(F.col("away_text")).alias("away_team"), page_date(F.col("date_text")).alias("game_date"))
     names = F.broadcast(teams.select("team_id", "team_name"))  # fixed-size dimension (one row per team)
     home = names.select(F.col("team_name").alias("home_team"), F.col("team_id").alias("home_team_id"))
     away = names.select(F.col("team_name").alias("away_team"), F.col("team_id").alias("away_team_id"))
@@ -145,20 +118,10 @@ def game_headers(game_pages: DataFrame, teams: DataFrame) -> DataFrame:
                  .select("game_id", "home_team", "away_team", "game_date", "home_team_id", "away_team_id"))
 
 
-def page_box_tables(game_pages: DataFrame) -> DataFrame:
-    """The four box-score tables of every chosen box page as rows of cells with flattened headers."""
-    pages = chosen_pages(game_pages, [BOX_TAB])
-    parts = {f"{side}_{part}": ("table", path) for (side, part), path in V.BOX_PATHS.items()}
-    parsed = extract_pages(pages, parts, ["game_id"])
-    tables = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(part).alias("part"),
-                                F.col(f"{side}_{part}").alias("t"))
-                       for (side, part) in V.BOX_PATHS])
-    exploded = (parsed.select("game_id", F.explode(tables).alias("x"))
-                      .where(F.col("x.t").isNotNull())
-                      .select("game_id", F.col("x.side").alias("side"), F.col("x.part").alias("part"),
-                              F.col("x.t.headers").alias("headers"),
-                              F.posexplode(F.col("x.t.rows")).alias("row_no", "cells")))
-    return exploded.select("game_id", "side", "part", F.col("row_no").cast("int"), "headers", "cells")
-
-
-ship_by_value(__name__)
+def page_box_tables(box_pages: DataFrame) -> DataFrame:
+    """The four box-score tables of every parsed box page as rows of cells with flattened headers."""
+    tables = F.array(*[F.struct(F.lit(side).alias("side"), F.lit(part).alias("part"), F.col(f"{side}_{part}").alias("t"))
+                       for side, part in BOX_TABLES])
+    rows = box_pages.select("game_id", F.explode(tables).alias("x")).select(
+        "game_id", "x.side", "x.part", F.col("x.t.headers").alias("headers"), F.posexplode_outer("x.t.rows").alias("row_no", "cells"))
+    return rows.where(F.col("row_no").isNotNull()).select("game_id", "side", "part", "row_no", "headers", "cells")

@@ -51,15 +51,5 @@ WIDE_ACTION_COLUMNS = [
 # Total row label of published box-score tables.
 BOX_TOTAL_ROW = "합계"
 
-# Element paths of a stored game page, relative to //*[@id="container"]/div.
+# Id of the element of a stored game page that holds everything read from it.
 PAGE_ROOT_ID = "container"
-DATE_PATH = "ul[1]/li[2]/ul/li[2]/span"
-HOME_TEAM_PATH = "div[3]/div/div[2]/div[1]/div/h6"
-AWAY_TEAM_PATH = "div[3]/div/div[2]/div[3]/div/h6"
-PLAYS_PATH = "div[4]/div[2]/div/table/tbody"
-BOX_PATHS = {
-    ("home", "names"): "div[5]/div[2]/div[1]",
-    ("home", "stats"): "div[5]/div[2]/div[2]",
-    ("away", "names"): "div[6]/div[2]/div[1]",
-    ("away", "stats"): "div[6]/div[2]/div[2]",
-}

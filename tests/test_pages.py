@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from courtbook.operators import plays as P
 from courtbook.operators import season as SE
 from courtbook.operators.schedule import schedule_current
+from courtbook.sources import page_xml as X
 from courtbook.sources import pages as PG
-from courtbook.sources.html_extract import extract_page, parse_html, select, page_root
 
 
 def page(date="2024.03.28 (목)", home="Home Team", away="Away Team", cells=(), box=None, truncate=0):
@@ -44,27 +44,43 @@ STATS = ('<table><thead><tr><th rowspan="2">MIN</th><th rowspan="2">PTS</th><th
          "<tr><td>200:00</td><td>x</td><td>3</td><td>5</td><td>1</td><td>2</td></tr></tbody></table>")
 
 
-def test_header_paths_and_date():
-    out = extract_page(page(), "container", {"home": ("text", "div[3]/div/div[2]/div[1]/div/h6"),
-                                             "away": ("text", "div[3]/div/div[2]/div[3]/div/h6"),
-                                             "date": ("text", "ul[1]/li[2]/ul/li[2]/span")})
-    assert out == {"home": " Home Team ", "away": "Away Team", "date": "2024.03.28 (목)"}
+def _extracted(spark, html, schema, **parts):
+    parsed = spark.createDataFrame([(html,)], "html string").select(X.page_tree(F.col("html"), schema).alias("page"))
+    return parsed.select(*[column(F.col("page")).alias(name) for name, column in parts.items()]).first().asDict(recursive=True)
 
 
-def test_missing_elements_give_none():
-    out = extract_page("<html><body><p>error</p></body></html>", "container", {"home": ("text", "div[3]/h6")})
-    assert out == {"home": None}
-    assert select(page_root(parse_html(page()), "container"), "div[9]/div") == []
+def _heads(spark, html):
+    return _extracted(spark, html, X.BOX_SCHEMA, home=lambda p: X.team_text(p, "home"), away=lambda p: X.team_text(p, "away"),
+                      date=X.date_text)
 
 
-def test_box_headers_flatten():
-    out = extract_page(page(box={"home": (NAMES, STATS)}), "container",
-                       {"n": ("table", "div[5]/div[2]/div[1]"), "s": ("table", "div[5]/div[2]/div[2]")})
+def test_header_paths_and_date(spark):
+    assert _heads(spark, page()) == {"home": " Home Team ", "away": "Away Team", "date": "2024.03.28 (목)"}
+
+
+def test_missing_elements_give_none(spark):
+    assert _heads(spark, "<html><body><p>error</p></body></html>") == {"home": None, "away": None, "date": None}
+    out = _extracted(spark, page(), X.BOX_SCHEMA, names=lambda p: X.box_table(p, "home", "names"))
+    assert out == {"names": None}
+
+
+def test_box_headers_flatten(spark):
+    out = _extracted(spark, page(box={"home": (NAMES, STATS)}), X.BOX_SCHEMA, n=lambda p: X.box_table(p, "home", "names"),
+                     s=lambda p: X.box_table(p, "home", "stats"))
     assert out["n"]["headers"] == ["No", "No No.1", "Name"]
     assert out["n"]["rows"] == [["*", "7", "Kim"], ["", "11", "Lee & Co"], ["합계", "합계", "합계"]]
     assert out["s"]["headers"] == ["MIN", "PTS", "2PT M", "2PT A", "3PT M", "3PT A"]
 
 
+def test_a_page_that_was_cut_off_gives_what_it_holds(spark):
+    whole = page(cells=[("Kim 스틸", "01:00", ""), ("", "02:00", "Park 블록")])
+    cut = whole[:whole.index("Park")]
+    out = _extracted(spark, cut, X.PLAYS_SCHEMA, cells=X.play_cells, date=X.date_text)
+    assert out == {"cells": [["Kim 스틸", "01:00", ""], ["", "02:00", ""]], "date": "2024.03.28 (목)"}
+    in_tag = _extracted(spark, cut + "Park 블록</l", X.PLAYS_SCHEMA, cells=X.play_cells)
+    assert in_tag["cells"][1] == ["", "02:00", "Park 블록"]
+
+
 def _pages_frame(spark, rows):
     return spark.createDataFrame(rows, "page_id long, game_id string, tab string, fetched_at timestamp, "
                                        "http_status int, html string")
@@ -106,7 +122,7 @@ def test_season_rows_pair_names_and_stats(spark):
     short_stats = STATS.replace("<tr><td>200:00</td><td>x</td><td>3</td><td>5</td><td>1</td><td>2</td></tr>", "")
     pages = _pages_frame(spark, [(1, "G", "box", t0, 200, page(box={"home": (NAMES, short_stats),
                                                                     "away": (NAMES, STATS)}))])
-    parsed = SE.parsed_box_pages(pages)
+    parsed = PG.parsed_box_pages(pages)
     rows = SE.season_box_rows(parsed).orderBy("side", "row_no").collect()
     home = [r for r in rows if r.side == "home"]
     assert [(r.starting, r.no, r.name) for r in home] == [("*", "7", "Kim"), ("", "11", "Lee & Co")]
@@ -147,9 +163,13 @@ def test_reconciliation_rules(spark):
     assert not any(k[0] == "Solo" for k in got)  # game H has no published box
 
 
-def test_script_bodies_do_not_create_elements():
-    # A made-up inline script whose text looks like markup must not shift element positions.
-    html = page().replace('<div class="ad"></div>',
-                          '<script>var s = "<div>fake</div><div>";</script><div class="ad"></div>')
-    out = extract_page(html, "container", {"home": ("text", "div[3]/div/div[2]/div[1]/div/h6")})
-    assert out == {"home": " Home Team "}
+def test_scripts_and_loose_markup_do_not_shift_elements(spark):
+    # Made-up additions: a script whose text looks like markup, an unclosed image, a bare ampersand.
+    html = page(home="A & B").replace('<div class="ad"></div>', '<script>var s = "<div>fake</div><div>";</script>'
+                                      '<div class="ad"><img src="x.png"><br>R&D</div>')
+    assert _heads(spark, html)["home"] == " A & B "
+
+
+def test_pages_are_parsed_in_several_tasks(spark, data_root):
+    parsed = PG.page_play_cells(spark.read.parquet(f"{data_root}/sf0.1/game_pages.parquet"))
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 1

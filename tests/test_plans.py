@@ -1,5 +1,4 @@
-"""Plan shapes: report plans run inside the JVM (the only Python stage is page extraction),
-with no cartesian products and no single-partition windows."""
+"""Plan shapes: report plans run inside the JVM, with no cartesian products and no single-partition windows."""
 
 import os
 import re
@@ -21,8 +20,7 @@ def test_plan_shape(spark, data_root, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert not re.search(r"Window \[.*\], \[\], \[", plan)
-    python_stages = plan.count("MapInArrow")
-    assert python_stages <= (0 if name in ("feed_to_plays", "feed_redelivery_audit", "approx_delivery_lag") else 1)
+    assert "MapInArrow" not in plan
 
 
 def test_feed_scan_prunes_and_pushes(spark, data_root):

@@ -127,7 +127,7 @@ def test_similarity_brute_force(ctx):
 
 def test_win_probability_holdout(ctx):
     scored = ML.win_probability_model(ctx.plays)
-    test = scored.where((F.col("split") == "test") & (F.col("seconds_left") < 600))
+    test = scored.where((F.col("split") == "test") & (F.col("seconds_left") < 600) & F.col("home_won").isNotNull())
     auc = BinaryClassificationEvaluator(rawPredictionCol="home_win_prob", labelCol="home_won").evaluate(test)
     assert auc > 0.8
 
