@@ -37,6 +37,30 @@ def feed_redelivery_audit(play_feed: DataFrame) -> DataFrame:
                       F.coalesce("corrected_events", F.lit(0)).cast("long").alias("corrected_events"))
 
 
+def feed_gaps(play_feed: DataFrame) -> DataFrame:
+    """Runs of event numbers that never arrived, per game and period.
+
+    ``unplaced`` counts a run's numbers that arrived without a period. They are laid between the
+    numbers that did arrive, so a gap of any length costs one row.
+    """
+    numbers = play_feed.where(F.col("event_no") >= 1).select("game_id", "period", "event_no").distinct()
+    placed = numbers.where(F.col("period").isNotNull())
+    loose = numbers.where(F.col("period").isNull()).drop("period").join(placed.select("game_id", "period").distinct(), "game_id")
+    every = placed.withColumn("placed", F.lit(True)).unionByName(loose.withColumn("placed", F.lit(False)))
+    every = every.groupBy("game_id", "period", "event_no").agg(F.max("placed").alias("placed"))
+    order = Window.partitionBy("game_id", "period").orderBy("event_no")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    every = every.withColumns({
+        "loose": F.sum((~F.col("placed")).cast("long")).over(order),
+        "last": F.last(F.when(F.col("placed"), F.col("event_no")), ignorenulls=True).over(before)})
+    every = every.where("placed").withColumns({"last": F.coalesce("last", F.lit(0)),
+                                               "loose_before": F.coalesce(F.lag("loose").over(order), F.lit(0))})
+    gaps = every.where(F.col("event_no") - F.col("last") > 1)
+    return gaps.select("game_id", "period", (F.col("last") + 1).alias("first_event_no"), (F.col("event_no") - 1).alias("last_event_no"),
+                       (F.col("event_no") - F.col("last") - 1).cast("long").alias("missing"),
+                       (F.col("loose") - F.col("loose_before")).alias("unplaced"))
+
+
 def late_messages(play_feed: DataFrame, schedule: DataFrame, lateness_hours: int = 4) -> DataFrame:
     """Feed rows received more than ``lateness_hours`` after their game's scheduled tip-off."""
     rows = play_feed.join(schedule.select("game_id", "scheduled_at"), "game_id")

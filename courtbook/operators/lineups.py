@@ -1,8 +1,7 @@
 """Five-player units, on/off margins, stints, assists and scoring streaks.
 
-Lineups are tracked without pairing plays with players: every substituted
-player of a game side gets a bit, each effective IN/OUT adds or removes that
-bit, and a running sum over the game's plays is the on-court set as a bitmask.
+Lineups are tracked without pairing plays with players: the players on court only
+change at substitutions, so a game is a short row of stretches between them.
 """
 
 from __future__ import annotations
@@ -10,17 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from courtbook import vocabulary as V
+from courtbook.functions.clock import elapsed_seconds, period_number
 from courtbook.operators.stats import with_measures
 
-BITS_PER_WORD = 62
-
-
-def mask_words(plays: DataFrame) -> int:
-    """How many bitmask words hold the substituted players of any side of any game."""
-    sides = plays.where(F.col("sub").isNotNull()).groupBy("game_id", "side").agg(F.count_distinct("player").alias("n"))
-    return max(1, -(-(sides.agg(F.max("n")).first()[0] or 0) // BITS_PER_WORD))
-
-
 def on_court_stints(plays: DataFrame) -> DataFrame:
     """Continuous on-court stretches per player and period, from an IN to the next OUT."""
     subs = plays.where(F.col("sub").isNotNull())
@@ -35,67 +26,58 @@ def on_court_stints(plays: DataFrame) -> DataFrame:
                          F.col("_end.clock_s").alias("end_clock_s"))
 
 
-def _lineup_masks(plays: DataFrame, words: int) -> DataFrame:
-    """Countable plays of each game with the on-court bitmask ``words`` of both sides (whole-game state).
+def substitution_patterns(stints: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each player's usual game minutes of entering and leaving, per numbered stint of a period.
 
-    Also adds ``_names`` (map ``side:bit`` -> player for the game) and each
-    side's team id, all from windows over the game, so nothing joins back.
+    Minutes are medians over the games with that stint; ``share`` is the part of the team's games
+    (with any stint in that period) that have it.
     """
-    sheet = with_measures(plays).where(F.col("countable"))
-    sheet = sheet.withColumn("_is_sub", F.col("sub").isNotNull())
-    rank_w = Window.partitionBy("game_id", "side", "_is_sub").orderBy("player")
-    sheet = sheet.withColumn("_k", F.when(F.col("_is_sub"), F.dense_rank().over(rank_w) - 1))
-    pw = Window.partitionBy("game_id", "side", "player", "_is_sub").orderBy("seq")
-    sheet = sheet.withColumn("_prev", F.when(F.col("_is_sub"), F.lag(F.col("sub")).over(pw)))
-    turned_on = (F.col("sub") == "IN") & ~F.col("_prev").eqNullSafe("IN")
-    turned_off = (F.col("sub") == "OUT") & F.col("_prev").eqNullSafe("IN")
-    sign = F.when(turned_on, 1).when(turned_off, -1).otherwise(0)
-    game_w = Window.partitionBy("game_id")
-    running = game_w.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cols = {}
-    for side in ("home", "away"):
-        for word in range(words):
-            in_word = (F.col("side") == side) & (F.floor(F.col("_k") / BITS_PER_WORD) == word)
-            bit = F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(pmod(_k, {BITS_PER_WORD}) AS INT))")
-            delta = F.when(F.col("_is_sub") & in_word, sign * bit).otherwise(F.lit(0).cast("long"))
-            cols[f"_m_{side}_{word}"] = F.sum(delta).over(running)
-        cols[f"_team_{side}"] = F.first(F.when(F.col("side") == side, F.col("team_id")), ignorenulls=True).over(game_w)
-    cols["_names"] = F.map_from_entries(F.collect_set(F.when(
-        F.col("_is_sub"), F.struct(F.concat(F.col("side"), F.lit(":"), F.col("_k").cast("string")),
-                                   F.col("player")))).over(game_w))
-    return sheet.withColumns(cols)
+    order = Window.partitionBy("game_id", "team_id", "player", "period").orderBy("start_seq")
+    number = period_number(F.col("period"))
+    ends = F.when(F.col("end_seq").isNull(), 0).otherwise(F.col("end_clock_s"))
+    minute = lambda clock_s: elapsed_seconds(number, clock_s) / 60
+    rows = stints.join(schedule.select("game_id", "season_key"), "game_id").withColumns({
+        "stint": F.row_number().over(order), "enters": minute(F.col("start_clock_s")), "leaves": minute(ends)})
+    usual = rows.groupBy("season_key", "team_id", "player", "period", "stint").agg(
+        F.count(F.lit(1)).alias("games"), F.median("enters").alias("enter_minute"), F.median("leaves").alias("leave_minute"))
+    team_games = rows.groupBy("season_key", "team_id", "period").agg(F.count_distinct("game_id").alias("team_games"))
+    return usual.join(team_games, ["season_key", "team_id", "period"]).select(
+        "season_key", "team_id", "player", "period", "stint", "games", (F.col("games") / F.col("team_games")).alias("share"),
+        "enter_minute", "leave_minute")
+
+
+def on_court_stretches(plays: DataFrame) -> DataFrame:
+    """The stretches of each game between substitutions in which something else happened.
+
+    One row per stretch with the players ``home`` and ``away`` on court (whole-game state, sorted),
+    both ``team_id``s, the number of countable ``plays`` and the points of both sides.
+    A player is on court from an IN to their next substitution, so each IN covers a range of stretches.
+    """
+    sheet = with_measures(plays).where(F.col("countable")).repartition("game_id")
+    game = Window.partitionBy("game_id")
+    sheet = sheet.withColumn("is_sub", F.col("sub").isNotNull()).withColumns({
+        "stretch": F.count_if("is_sub").over(game.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "subs": F.count_if("is_sub").over(game)})
+    own = Window.partitionBy("game_id", "side", "player", "is_sub").orderBy("seq")
+    until = F.coalesce(F.lead("stretch").over(own) - 1, F.col("subs"))
+    covered = F.when(F.col("is_sub"), F.when(F.col("sub") == "IN", F.sequence("stretch", "until"))).otherwise(F.array("stretch"))
+    rows = sheet.withColumn("until", until).select("game_id", "side", "team_id", "player", "is_sub", "points", F.explode(covered).alias("stretch"))
+    per_side = lambda aggregate, value, name: [aggregate(F.when(F.col("side") == s, value)).alias(f"{s}{name}") for s in ("home", "away")]
+    points = F.when(~F.col("is_sub"), F.col("points"))
+    stretches = rows.groupBy("game_id", "stretch").agg(
+        F.count_if(~F.col("is_sub")).alias("plays"), *per_side(F.sum, points, "_points"), *per_side(F.max, F.col("team_id"), "_team_id"),
+        *per_side(lambda players: F.array_sort(F.collect_set(players)), F.when(F.col("is_sub"), F.col("player")), ""))
+    return stretches.where("plays > 0").fillna(0, ["home_points", "away_points"])
 
 
 def lineup_plus_minus(plays: DataFrame) -> DataFrame:
-    """Points for and against each five-player unit, over countable non-substitution plays.
-
-    ``plays`` is read twice, first for the largest number of players on a side.
-    """
-    words = mask_words(plays)
-    sheet = _lineup_masks(plays, words)
-    plays_ = sheet.where(~F.col("_is_sub"))
-    per_side = []
-    for side in ("home", "away"):
-        per_side.append(F.struct(
-            F.lit(side).alias("lside"),
-            F.col(f"_team_{side}").alias("team_id"),
-            F.array(*[F.col(f"_m_{side}_{w}") for w in range(words)]).alias("mask"),
-            F.when(F.col("side") == side, F.col("points")).otherwise(0).alias("pf"),
-            F.when(F.col("side") != side, F.col("points")).otherwise(0).alias("pa")))
-    rows = plays_.select("game_id", "_names", F.explode(F.array(*per_side)).alias("x"))
-    rows = rows.select("game_id", "_names", "x.*")
-    size = sum(F.bit_count(F.col("mask")[w]) for w in range(words))
-    units = (rows.where(size == 5).groupBy("game_id", "lside", "mask")
-                 .agg(F.first("team_id").alias("team_id"), F.first("_names").alias("names"),
-                      F.count(F.lit(1)).alias("plays"), F.sum("pf").cast("long").alias("points_for"),
-                      F.sum("pa").cast("long").alias("points_against")))
-    top = BITS_PER_WORD * words - 1
-    lineup = F.expr(
-        f"array_sort(transform(filter(sequence(0, {top}), i -> "
-        f"(shiftright(mask[CAST(floor(i / {BITS_PER_WORD}) AS INT)], CAST(pmod(i, {BITS_PER_WORD}) AS INT)) & 1) = 1), "
-        "i -> element_at(names, concat(lside, ':', CAST(i AS STRING)))))")
-    return units.select("game_id", "team_id", lineup.alias("lineup"), "plays", "points_for", "points_against",
-                        (F.col("points_for") - F.col("points_against")).alias("net"))
+    """Points for and against each five-player unit, over countable non-substitution plays."""
+    sides = [F.struct(F.col(f"{s}_team_id").alias("team_id"), F.col(s).alias("lineup"), F.col(f"{s}_points").alias("pf"),
+                      F.col(f"{other}_points").alias("pa")) for s, other in (("home", "away"), ("away", "home"))]
+    rows = on_court_stretches(plays).select("game_id", "plays", F.explode(F.array(*sides)).alias("x")).select("game_id", "plays", "x.*")
+    units = rows.where(F.size("lineup") == 5).groupBy("game_id", "team_id", "lineup").agg(
+        F.sum("plays").alias("plays"), F.sum("pf").alias("points_for"), F.sum("pa").alias("points_against"))
+    return units.withColumn("net", F.col("points_for") - F.col("points_against"))
 
 
 def player_on_off(report_total: DataFrame) -> DataFrame:

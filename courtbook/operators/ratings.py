@@ -116,4 +116,43 @@ def win_graph_rank(results: DataFrame, schedule: DataFrame) -> DataFrame:
     return graph.groupBy("season_key").applyInPandas(_walk_group, schema)
 
 
+PENALTY = 1000.0
+
+
+def _ridge_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Solve one season's normal equations; rows without a second player hold the right-hand side."""
+    players = pdf[pdf["other_player"].isna()].sort_values(["team_id", "player"])
+    index = {key: i for i, key in enumerate(zip(players["team_id"], players["player"]))}
+    pairs = pdf[pdf["other_player"].notna()]
+    at = [index[key] for key in zip(pairs["team_id"], pairs["player"])]
+    other = [index[key] for key in zip(pairs["other_team_id"].astype("int64"), pairs["other_player"])]
+    matrix = np.eye(len(players)) * PENALTY
+    matrix[at, other] += pairs["weight"].to_numpy()
+    effect = np.linalg.solve(matrix, players["weight"].to_numpy())
+    return pd.DataFrame({"season_key": players["season_key"], "team_id": players["team_id"], "player": players["player"],
+                         "rating": 100 * effect, "plays": players["plays"]})
+
+
+def adjusted_plus_minus(stretches: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each player's effect on the margin per 100 plays, given the others on court, per season.
+
+    Ridge regression of the margin on who is on court for both sides. Stretches with the same players
+    are added up first, then their pairs of players; a season's equations have one row per player.
+    """
+    keys = ["season_key", "home_team_id", "away_team_id", "home", "away"]
+    games = schedule.select("game_id", "season_key", "home_team_id", "away_team_id")
+    rows = stretches.drop("home_team_id", "away_team_id").join(games, "game_id")
+    groups = rows.groupBy(*keys).agg(F.sum("plays").alias("n"), F.sum(F.col("home_points") - F.col("away_points")).alias("margin"))
+    signed = lambda side, sign: F.transform(side, lambda player: F.struct(
+        F.col(f"{side}_team_id").alias("team_id"), player.alias("player"), F.lit(sign).alias("sign")))
+    groups = groups.select("season_key", "n", "margin", F.concat(signed("home", 1), signed("away", -1)).alias("on_court"))
+    rows = groups.select("season_key", "n", "margin", "on_court", F.explode("on_court").alias("a"))
+    right = F.struct(F.lit(None).cast("long").alias("team_id"), F.lit(None).cast("string").alias("player"), F.lit(0).alias("sign"))
+    rows = rows.select("season_key", "n", "margin", "a", F.explode(F.concat(F.array(right), F.col("on_court"))).alias("b"))
+    value = F.when(F.col("b.sign") == 0, F.col("a.sign") * F.col("margin")).otherwise(F.col("a.sign") * F.col("b.sign") * F.col("n"))
+    sums = rows.groupBy("season_key", "a.team_id", "a.player", F.col("b.team_id").alias("other_team_id"), F.col("b.player").alias("other_player"))
+    equations = sums.agg(F.sum(value).cast("double").alias("weight"), F.sum("n").alias("plays"))
+    return equations.groupBy("season_key").applyInPandas(_ridge_group, "season_key string, team_id long, player string, rating double, plays long")
+
+
 ship_by_value(__name__)

@@ -86,8 +86,56 @@ def season_completeness_gate(box_table: DataFrame, seasons: DataFrame) -> DataFr
                       (F.col("player_rows") == F.col("expected")).alias("complete"))
 
 
-def box_score_typed(box_table: DataFrame) -> DataFrame:
-    """Published box-score text as typed numbers per player and game."""
+def published_totals_check(box_pages: DataFrame) -> DataFrame:
+    """Published totals that differ from the sum of their players' rows, and sides whose two tables
+    differ in length (``stat`` 'rows'), from parsed box pages."""
+    number = lambda text: F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
+    no_rows = F.array().cast("array<array<string>>")
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.coalesce(f"{side}_names.rows", no_rows).alias("names"),
+                               F.coalesce(f"{side}_stats.rows", no_rows).alias("stats"), F.col(f"{side}_stats.headers").alias("headers"))
+                      for side in ("home", "away")])
+    players = F.slice("stats", F.lit(1), F.greatest(F.size("stats") - 1, F.lit(0)))
+    total = lambda i: F.aggregate(players, F.lit(0).cast("long"), lambda sum_, row: sum_ + F.coalesce(number(F.get(row, i)), F.lit(0)))
+    checks = F.transform("headers", lambda header, i: F.struct(
+        header.alias("stat"), total(i).alias("computed"), number(F.get(F.get("stats", F.size("stats") - 1), i)).alias("published")))
+    length = F.struct(F.lit("rows").alias("stat"), F.size("names").cast("long").alias("computed"), F.size("stats").cast("long").alias("published"))
+    rows = box_pages.select("game_id", F.explode(sides).alias("s")).select("game_id", "s.*")
+    checks = F.when(F.size("stats") > 0, F.concat(F.array(length), checks)).otherwise(F.array(length))
+    rows = rows.select("game_id", "side", F.explode(checks).alias("c")).select("game_id", "side", "c.*")
+    checked = [header for _, header in STAT_INT_COLUMNS]
+    return rows.where(F.col("stat").isin("rows", *checked) & ~F.col("computed").eqNullSafe(F.col("published")))
+
+
+#: Columns of a player's line, and the published ones that they come from.
+LINE_COLUMNS = [("seconds", "seconds"), ("points", "pts"), *[(c, c) for k in ("fg2", "fg3", "fg", "ft") for c in (f"{k}_made", f"{k}_att")],
+                ("assists", "ast"), ("rebounds", "reb"), ("dunks", "dunks"), ("steals", "stl"), ("blocks", "blk"), ("fouls", "fouls"),
+                ("good_defense", "good_def"), ("turnovers", "tov")]
+
+
+def official_player_lines(box_pages: DataFrame, report_total: DataFrame, schedule: DataFrame) -> DataFrame:
+    """One line per player and game: the published one where its side adds up, else the commentary's.
+
+    A name listed twice counts once, as first on the page. ``plus_minus`` is the commentary's.
+    """
+    typed = box_score_typed(season_box_rows(box_pages), "side", "row_no")
+    usable = typed.join(published_totals_check(box_pages).select("game_id", "side").distinct(), ["game_id", "side"], "left_anti")
+    games = schedule.select("game_id", "home_team_id", "away_team_id")
+    usable = usable.join(games, "game_id").withColumn("team_id", F.when(F.col("side") == "home", F.col("home_team_id")).otherwise(F.col("away_team_id")))
+    line = F.struct("row_no", "starting", *[F.col(p).cast("long").alias(c) for c, p in LINE_COLUMNS])
+    published = usable.groupBy("game_id", "team_id", clean_text(F.col("name")).alias("player")).agg(F.min_by(line, "row_no").alias("p"))
+    commentary = report_total.join(games.select("game_id"), "game_id", "left_semi").select(
+        "game_id", "team_id", "player", F.struct(*[c for c, _ in LINE_COLUMNS]).alias("c"), "plus_minus")
+    keys = ["game_id", "team_id", "player"]
+    left, right = published.alias("l"), commentary.alias("r")
+    both = left.join(right, [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys], "full")
+    is_published = F.col("p").isNotNull()
+    return both.select(*[F.coalesce(f"l.{k}", f"r.{k}").alias(k) for k in keys],
+                       F.when(is_published, "published").otherwise("commentary").alias("source"), F.col("p.starting").alias("starting"),
+                       *[F.when(is_published, F.col(f"p.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c, _ in LINE_COLUMNS], "plus_minus")
+
+
+def box_score_typed(box_table: DataFrame, *also: str) -> DataFrame:
+    """Published box-score text as typed numbers per player and game (with the columns ``also``)."""
     rows = box_table.where(F.col("name").isNotNull())
     minute = F.element_at(F.col("stats"), F.lit("MIN"))
     m = F.regexp_extract(minute, r"^([0-9]+):([0-9]{2})$", 1)
@@ -96,7 +144,7 @@ def box_score_typed(box_table: DataFrame) -> DataFrame:
     typed = [F.expr(f"try_cast(element_at(stats, '{header}') AS INT)").alias(name)
              for name, header in STAT_INT_COLUMNS]
     return rows.select("game_id", "team", "name", (F.col("starting") == "*").alias("starting"),
-                       seconds.cast("int").alias("seconds"), *typed)
+                       seconds.cast("int").alias("seconds"), *typed, *also)
 
 
 RECONCILED_STATS = [("points", "pts"), ("fg2_made", "fg2_made"), ("fg2_att", "fg2_att"), ("fg3_made", "fg3_made"),

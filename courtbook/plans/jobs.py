@@ -19,9 +19,14 @@ from courtbook.operators import similarity as SM
 from courtbook.operators import models as ML
 from courtbook.operators import export as EX
 from courtbook.operators import efficiency as EF
+from courtbook.operators import book as BK
+from courtbook.operators import nightly as NI
+from courtbook.operators.corrections import postgame_corrections as _postgame_corrections
 from courtbook.operators.stats import stat_sheet as _stat_sheet
 from courtbook.plans.context import JobContext
+from courtbook.session import fresh_dir
 from courtbook.sources import pages as PG
+from courtbook.sources import sinks
 
 
 # ---- schedule and play log -------------------------------------------------
@@ -212,7 +217,7 @@ def on_court_stints(spark: SparkSession, folder: str) -> DataFrame:
 
 def lineup_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
     """Points scored and allowed by each five-player unit."""
-    return LU.lineup_plus_minus(JobContext(spark, folder, store_plays=True).plays)
+    return LU.lineup_plus_minus(JobContext(spark, folder).plays)
 
 
 def player_on_off(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,3 +415,75 @@ def player_game_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's game-by-game line with running season averages."""
     ctx = JobContext(spark, folder)
     return R.player_game_log(ctx.player_totals, ctx.schedule)
+
+
+# ---- stored play log -----------------------------------------------------------
+
+
+def nightly_update(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Bring a stored play log up to date and return its log of changed games.
+
+    Without the root folder of an existing ``store``, a new one is made from all that has arrived.
+    """
+    ctx = JobContext(spark, folder)
+    store = store or fresh_dir(spark, "nightly")
+    NI.update(spark, store, ctx.t.play_feed, ctx.t.game_pages, ctx.schedule)
+    return NI.change_log(spark, store)
+
+
+def game_book(spark: SparkSession, folder: str, game_id: str | None = None, season_key: str | None = None,
+              plays: str | None = None, sheets: str | None = None) -> DataFrame:
+    """Team and player lines of one game or season (default: the latest game) from a stored play log.
+
+    ``plays`` is the path of the stored play log; without one, it is stored first. With a path
+    ``sheets``, the chosen games' plays are also written there as a sheet per game day.
+    """
+    ctx = JobContext(spark, folder)
+    if plays is None:
+        plays = fresh_dir(spark, "play-log")
+        sinks.write_plays(spark, ctx.plays, plays)
+    stored = spark.read.schema(ctx.plays.schema).parquet(plays)
+    chosen = BK.plays_of(stored, BK.chosen_games(stored, ctx.schedule, game_id, season_key))
+    if sheets is not None:
+        BK.write_game_sheets(spark, chosen, ctx.t.teams, sheets)
+    return BK.game_book(chosen)
+
+
+# ---- corrections, gaps and official figures -------------------------------------
+
+
+def postgame_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Player figures that changed after game night."""
+    ctx = JobContext(spark, folder)
+    return _postgame_corrections(ctx.t.play_feed, ctx.schedule)
+
+
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Commentary events that never arrived, as ranges."""
+    return AU.feed_gaps(JobContext(spark, folder).t.play_feed)
+
+
+def published_totals_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Published box scores that don't add up."""
+    return SE.published_totals_check(PG.parsed_box_pages(JobContext(spark, folder).t.game_pages))
+
+
+def official_player_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One trusted line per player and game."""
+    ctx = JobContext(spark, folder)
+    return SE.official_player_lines(ctx.parsed_box_pages, ctx.player_totals, ctx.schedule)
+
+
+# ---- rotations and adjusted margins ------------------------------------------------
+
+
+def substitution_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """The game minutes at which each player usually enters and leaves."""
+    ctx = JobContext(spark, folder)
+    return LU.substitution_patterns(LU.on_court_stints(ctx.plays), ctx.schedule)
+
+
+def adjusted_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's effect on the margin, adjusted for the others on court."""
+    ctx = JobContext(spark, folder)
+    return RT.adjusted_plus_minus(LU.on_court_stretches(ctx.plays), ctx.schedule)
