@@ -74,8 +74,8 @@ class RollingHash:
         return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words with A-Z lower-cased, and the n + 1 bounds of each text's words."""
+def words(data: np.ndarray, bounds: np.ndarray, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words (A-Z lower-cased unless ``exact``), and the n + 1 bounds of each text's words."""
     inside = ~WORD_BREAKS[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -86,7 +86,8 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    return RollingHash(data, LOWER_CASE + np.uint64(1))(starts, ends), np.searchsorted(starts, bounds)
+    codes = np.arange(256, dtype=np.uint64) if exact else LOWER_CASE
+    return RollingHash(data, codes + np.uint64(1))(starts, ends), np.searchsorted(starts, bounds)
 
 
 def word_sequences(hashes: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

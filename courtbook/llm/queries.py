@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from courtbook.llm import fingerprints, language, nearest, packing, repeats, tokens, toxicity, unigram, urls
+from courtbook.llm import fingerprints, language, licenses, nearest, packing, repeats, tokens, toxicity, unigram, urls
 from courtbook.llm.near_duplicates import near_duplicate_groups
 from courtbook.session import materialize
 
@@ -123,3 +123,25 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = repeats.remove_repeats(read(spark, sf_dir, "documents"), 400)
     return rows.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where its short notices stand."""
+    rows = licenses.license_scan(read(spark, sf_dir, "documents"))
+    short = F.filter("found", lambda match: match["template"] < len(licenses.NOTICES))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+    return rows.withColumn("short", short).select(
+        "doc_id", "n_words", F.size("short").cast("long").alias("n_base"), F.array_min("short.start").alias("first_word"),
+        F.array_max("short.start").alias("last_word"), labels(F.col("short")).alias("base_labels"), labels(F.col("found")).alias("labels"), "score")
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """The number of periodic runs of each document, its longest one, and digests of all runs and of the other words."""
+    longest = F.get(F.array_sort(F.transform("runs", lambda run: F.struct(
+        F.negative(run["length"]).alias("minus"), run["start"].alias("start"), run["period"].alias("period")))), 0)
+    lines = F.transform("runs", lambda run: F.concat(run["start"], F.lit(","), run["length"], F.lit(","), run["period"], F.lit("\n")))
+    length = F.negative("longest.minus")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", length.alias("length"), "longest.period",
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"), F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
