@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
+from tokenizers import Tokenizer
 
-from courtbook.llm.tokens import encoded
+from courtbook.llm.columns import text_slices
+from courtbook.llm.word_bpe import stretches
 from courtbook.session import materialize
 
 END_OF_DOCUMENT = b"\0\0\0\0"
@@ -19,6 +23,27 @@ END_OF_DOCUMENT = b"\0\0\0\0"
 SHARES = 256
 
 
+#: Stretches of text whose ids a task remembers.
+REMEMBERED = 1_000_000
+
+
+def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[int, bytes]]:
+    """``doc_id`` and packed ids of each text. The library encodes each new stretch of a slice of texts once."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+    library = Tokenizer.from_file(vocabulary)
+    library.no_padding()
+    library.no_truncation()
+    known: dict[str, bytes] = {}
+    for part in text_slices(batches):
+        texts = [stretches(text or "") for text in part["text"].to_pylist()]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set().union(*texts) - known.keys())
+        found = library.encode_batch_fast(new, add_special_tokens=False)
+        known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        yield from zip(part["doc_id"].to_pylist(), (b"".join(map(known.__getitem__, text)) for text in texts))
+
+
 def token_pieces(documents: DataFrame, vocabulary: str, length: int = 2048) -> DataFrame:
     """The ids of each document and a final 0, cut every ``length`` ids.
 
@@ -26,11 +51,11 @@ def token_pieces(documents: DataFrame, vocabulary: str, length: int = 2048) -> D
     text is a piece that holds only the final 0; a repeated row is a document of its own.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in encoded(batches, vocabulary):
-            rows = [(doc_id, k // (4 * length), k // 4, len(part) // 4, part)
-                    for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist())
-                    for k in range(0, len(ids) + 4, 4 * length)
-                    for part in [(ids + END_OF_DOCUMENT)[k:k + 4 * length]]]
+        pieces = ((doc_id, k // (4 * length), k // 4, len(part) // 4, part)
+                  for doc_id, ids in encoded(batches, vocabulary)
+                  for k in range(0, len(ids) + 4, 4 * length)
+                  for part in [(ids + END_OF_DOCUMENT)[k:k + 4 * length]])
+        while rows := list(islice(pieces, 1000)):
             yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), PIECE_TYPES)], PIECE_NAMES)
 
     return documents.select("doc_id", "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -88,7 +113,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     numbered = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SHARES)))
     shares = numbered.groupBy("length", "share").count()
     lengths = {row["length"]: row["n"] for row in shares.groupBy("length").agg(F.sum("count").alias("n")).collect()}
-    plan = pieces.sparkSession.sparkContext.broadcast(best_fit(lengths, capacity))
+    plan = [(length, runs.tolist()) for length, runs in best_fit(lengths, capacity).items()]
+    plan = pieces.sparkSession.createDataFrame(plan, "length long, runs array<array<long>>")
 
     before = Window.partitionBy("length").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
     shares = shares.select("length", "share", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
@@ -96,19 +122,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     numbered = (numbered.withColumn("rank", F.row_number().over(within) - 1).join(shares, ["length", "share"])
                 .withColumn("rank", F.col("rank") + F.col("before")).select(*pieces.columns, "rank"))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, rank = (batch[x].to_numpy() for x in ("length", "rank"))
-            sequence, offset = np.zeros_like(rank), np.zeros_like(rank)
-            for size in np.unique(length):
-                runs, own = plan.value[size], length == size
-                run = runs[np.searchsorted(runs[:, 0], rank[own], side="right") - 1]
-                sequence[own], offset[own] = run[:, 1] + rank[own] - run[:, 0], run[:, 2]
-            kept = batch.drop_columns(["rank"])
-            yield pa.record_batch([*kept.columns, pa.array(sequence), pa.array(offset)], [*kept.schema.names, "sequence_id", "offset"])
-
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return numbered.mapInArrow(place, f"{schema}, sequence_id long, offset long")
+    # The plan has at most a row per length; a piece takes the last run that starts at or before its rank.
+    placed = numbered.join(F.broadcast(plan), "length").withColumn(
+        "run", F.element_at(F.filter("runs", lambda run: F.get(run, 0) <= F.col("rank")), -1))
+    return placed.select(*pieces.columns, (F.get("run", 1) + F.col("rank") - F.get("run", 0)).alias("sequence_id"), F.get("run", 2).alias("offset"))
 
 
 def packed_documents(documents: DataFrame, vocabulary: str, length: int = 2048) -> DataFrame:

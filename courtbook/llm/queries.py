@@ -47,8 +47,9 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    pieces = packing.packed_documents(read(spark, sf_dir, "documents"), vocabulary("word_bpe_49k.json"))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.token_pieces(read(spark, sf_dir, "documents"), vocabulary("word_bpe_49k.json"))
+    pieces = materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(pieces)
 
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

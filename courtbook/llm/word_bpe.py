@@ -24,6 +24,11 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 _LATIN = re.compile("[\0-\u012f\u0131-\u024f]*")
 
 
+def stretches(text: str) -> list[str]:
+    """The parts of a text between white space; no token reaches from one into the next."""
+    return _BREAKS.split(text) if _SEPARATORS.search(text) else text.split()
+
+
 class WordBpe(dict):
     """Maps stretches of text without white space to their ids, packed as little-endian uint32.
 
@@ -62,8 +67,7 @@ class WordBpe(dict):
 
     def encode(self, text: str) -> bytes:
         """All ids of a text, packed."""
-        stretches = _BREAKS.split(text) if _SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, stretches))
+        return b"".join(map(self.__getitem__, stretches(text)))
 
     def decode(self, packed: bytes) -> str:
         """The vocabulary strings of packed ids, one space between them as the file sets no decoder."""
