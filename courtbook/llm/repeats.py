@@ -122,10 +122,11 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
         "doc_id", "text_hash", "start", (F.col("start") + F.col("windows") - 1 + length).alias("end"))
 
     rivals = classes.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("n").alias("least")).where("rivals > 1 and least = 1")
-    contested = materialize(_contents(documents, classes.join(rivals, "anchor"), length), "contents")
+    contents = _contents(documents, classes.join(rivals, "anchor"), length)
+    contested = materialize(contents.dropDuplicates(["doc_id", "text_hash", "anchor", "start"]), "contents")  # one of repeated rows
     spans = whole.union(_by_columns(contested.where(F.col("rivals") <= RIVALS), length))
     spans = spans.union(_by_windows(contested.where(F.col("rivals") > RIVALS), length))
-    return spans.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def _contents(documents: DataFrame, classes: DataFrame, length: int) -> DataFrame:
