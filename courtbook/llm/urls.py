@@ -9,9 +9,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from courtbook.session import materialize
 
-#: Segments of a path that make levels of the tree; what follows them counts as one more segment.
-DEPTH = 4
-
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host (A-Z lower-cased) and path of an address; both empty if it is null or has no ``://``."""
@@ -38,7 +35,7 @@ def path_templates(pages: DataFrame, siblings: int = 50) -> DataFrame:
     A segment is variable if it has a digit, or if more than ``siblings`` different ones follow the
     same beginning on the same host.
     """
-    segments = F.transform(F.split(F.regexp_replace("path", "^/", ""), "/", DEPTH + 1), lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
+    segments = F.transform(F.split(F.regexp_replace("path", "^/", ""), "/"), lambda x: F.when(x.rlike("[0-9]"), "*").otherwise(x))
     tree = pages.withColumn("segments", segments)
     beginning = lambda at: F.array_join(F.slice("segments", 1, at), "/")
     branches = tree.select("host", F.posexplode("segments").alias("at", "segment"), "segments").withColumn("beginning", beginning(F.col("at")))
