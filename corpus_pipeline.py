@@ -48,6 +48,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str)
 
     Of repeated rows, equal in id and text, one stays.
     """
+    documents = documents.select(*COLUMNS)
     groups = near_duplicate_groups(documents)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct()
     kept = documents.join(first, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
