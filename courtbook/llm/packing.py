@@ -6,7 +6,7 @@ import os
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,13 @@ SHARES = 256
 
 
 #: Stretches of text whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[int, bytes]]:
     """``doc_id`` and packed ids of each text. The library encodes each new stretch of a slice of texts once."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+    pa.default_memory_pool().release_unused()  # a worker may have kept memory of earlier work
     library = Tokenizer.from_file(vocabulary)
     library.no_padding()
     library.no_truncation()
@@ -38,9 +39,9 @@ def encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tupl
         texts = [stretches(text or "") for text in part["text"].to_pylist()]
         if len(known) > REMEMBERED:
             known.clear()
-        new = list(set().union(*texts) - known.keys())
-        found = library.encode_batch_fast(new, add_special_tokens=False)
-        known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        for new in batched(set().union(*texts) - known.keys(), 1000):  # the library's results take much memory
+            found = library.encode_batch_fast(list(new), add_special_tokens=False)
+            known.update(zip(new, (np.array(x.ids, "<u4").tobytes() for x in found)))
         yield from zip(part["doc_id"].to_pylist(), (b"".join(map(known.__getitem__, text)) for text in texts))
 
 
