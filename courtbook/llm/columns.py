@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
 
+#: The same for text that is hashed at every place, which takes up to 80 times its size in memory.
+HASHED_BYTES = SLICE_BYTES // 4
+
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_BREAKS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER_CASE = np.arange(256, dtype=np.uint64)

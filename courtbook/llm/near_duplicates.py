@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from courtbook.llm.columns import text_slices, utf8, word_sequences, words
+from courtbook.llm.columns import HASHED_BYTES, text_slices, utf8, word_sequences, words
 from courtbook.llm.components import connected_components
 from courtbook.llm.sieve import may_be_among
 from courtbook.session import materialize, release
@@ -30,24 +30,25 @@ def gram_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
 def frequent_grams(documents: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``COUNTED`` most frequent n-grams (sorted) and how often each occurs.
 
-    Each task leaves out n-grams that it meets once, so a count may fall short by the number of tasks.
+    Tasks count some millions of n-grams at a time and leave out those met once, so counts may fall short.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=HASHED_BYTES):
             held.append(word_sequences(*words(*utf8(part["text"])), length)[0])
             size += len(held[-1])
-            if size > 8_000_000:
+            if size > 4_000_000:
                 yield repeated(held)
                 held, size = [], 0
         if held:
             yield repeated(held)
 
     def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-        grams = np.sort(np.concatenate(held))
-        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, int)
-        counts = np.diff(np.append(first, len(grams)))
-        return pa.record_batch([pa.array(grams[first[counts > 1]].view(np.int64)), pa.array(counts[counts > 1])], ["gram", "n"])
+        grams = np.concatenate(held)
+        held.clear()
+        grams.sort()
+        again, counts = np.unique(grams[1:][grams[1:] == grams[:-1]], return_counts=True)
+        return pa.record_batch([pa.array(again.view(np.int64)), pa.array(counts + 1)], ["gram", "n"])
 
     counts = documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     top = counts.where("n > 8").orderBy(F.desc("n"), "gram").limit(COUNTED).collect()
@@ -68,7 +69,7 @@ def signatures(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts = known.value
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=HASHED_BYTES):
             rows = []
             for grams in gram_sets(part["text"], length):
                 n = len(grams)

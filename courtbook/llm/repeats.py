@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from courtbook.llm.columns import RollingHash, text_slices, utf8
+from courtbook.llm.columns import HASHED_BYTES, RollingHash, text_slices, utf8
 from courtbook.session import materialize, release
 
 #: Anchors with more different regions than this are compared window by window in many tasks.
@@ -105,7 +105,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     a repeated passage are left out. Repeated rows are documents of their own, so they repeat each other.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=HASHED_BYTES):
             found = regions(*utf8(part["text"]), length)
             rows = part.select(["doc_id", "text_hash"]).take(pa.array(found.pop("text")))
             yield pa.record_batch([*rows.columns, *map(pa.array, found.values())], [*rows.schema.names, *found])
