@@ -152,3 +152,23 @@ def test_role_clusters_recover_planted_groups(spark):
     scorers = {got[f"p{i}"] for i in range(0, 20, 2)}
     others = {got[f"p{i}"] for i in range(1, 20, 2)}
     assert len(scorers) == 1 and len(others) == 1 and scorers != others
+
+
+def counting_reads(rows, column):
+    """The rows, and an accumulator that counts how often one is worked out."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(value):
+        reads.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(count, rows.schema[column].dataType).asNondeterministic()(column)), reads
+
+
+def test_role_clusters_build_their_input_once(spark):
+    stats = ML.ROLE_FEATURES
+    totals = spark.createDataFrame([("s", 1, f"p{i}", 2, *[i % 7 + k for k in range(len(stats))]) for i in range(40)],
+                                   ["season_key", "team_id", "player", "games", *stats])
+    counted, reads = counting_reads(totals, "points")
+    assert ML.player_role_clusters(counted, k=2).count() == 40
+    assert reads.value == 40
