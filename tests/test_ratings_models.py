@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from courtbook import vocabulary as V
 from courtbook.operators import models as ML
 from courtbook.operators import ratings as RT
 from courtbook.operators import reports as R
@@ -172,3 +173,19 @@ def test_role_clusters_build_their_input_once(spark):
     counted, reads = counting_reads(totals, "points")
     assert ML.player_role_clusters(counted, k=2).count() == 40
     assert reads.value == 40
+
+
+def made_up_plays(spark, games=12):
+    """Two-pointers, made up for the test: each side hits and misses, and the home side wins every other game."""
+    rows = [(f"g{g}", seq, "1Q", 1, 600 - seq, side, 1 if side == "home" else 2, side, action, None, None)
+            for g in range(games) for seq, (side, action) in enumerate(
+                [("home", V.FG2_MADE), ("away", V.FG2_MADE), ("home", V.FG2_MISSED), ("away", V.FG2_MISSED),
+                 ("home" if g % 2 else "away", V.FG2_MADE)], start=1)]
+    return spark.createDataFrame(rows, "game_id string, seq long, period string, period_no int, clock_s int, side string, "
+                                       "team_id long, player string, action string, sub string, parse_error string")
+
+
+def test_win_probability_builds_its_input_once(spark):
+    plays, reads = counting_reads(made_up_plays(spark), "clock_s")
+    assert ML.win_probability_model(plays).count() == 60
+    assert reads.value == 60
