@@ -189,3 +189,10 @@ def test_win_probability_builds_its_input_once(spark):
     plays, reads = counting_reads(made_up_plays(spark), "clock_s")
     assert ML.win_probability_model(plays).count() == 60
     assert reads.value == 60
+
+
+def test_shot_model_builds_its_input_once(spark):
+    plays, reads = counting_reads(made_up_plays(spark), "clock_s")
+    schedule = plays.select("game_id").distinct().selectExpr("game_id", "'s' season_key", "timestamp'2024-01-01' scheduled_at")
+    assert ML.shot_make_model(plays, schedule).count() == 60
+    assert reads.value == 60
