@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from courtbook.operators import plays
 from courtbook.plans import jobs
+from courtbook.plans.context import JobContext
 
 JOBS = ["team_report", "player_report", "plus_minus", "playing_time", "lineup_plus_minus", "score_timeline",
         "second_chance_points", "game_results", "team_standings", "player_range_totals", "assist_pairs",
@@ -33,3 +35,22 @@ def test_page_scan_pushes_tab_filter(spark, data_root):
     df = jobs.game_headers(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[.*In\(tab, \[box\]\)", plan) or "EqualTo(tab,box)" in plan
+
+
+@pytest.fixture
+def small_shares(monkeypatch):
+    """Shares so small that little data needs as many tasks as a large table."""
+    monkeypatch.setattr(plays, "MESSAGES_PER_TASK", 100)
+    monkeypatch.setattr(plays, "PAGES_PER_TASK", 10)
+
+
+def test_tasks_grow_with_the_tables(spark, small_shares):
+    tasks = [plays.play_tasks(spark.range(n)) for n in (10, 1_000, 20_000, 100_000, 300_000)]
+    assert tasks == [4, 10, 200, 200, 300]
+
+
+def test_wide_play_log_is_not_merged_into_few_tasks(spark, data_root, small_shares):
+    folder = os.path.join(data_root, "sf0.001")
+    t = JobContext(spark, folder).t
+    tasks = plays.play_tasks(t.play_feed, t.game_pages)
+    assert tasks > 4 and jobs.wide_play_log(spark, folder).rdd.getNumPartitions() == tasks
