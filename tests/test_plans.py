@@ -54,3 +54,8 @@ def test_wide_play_log_is_not_merged_into_few_tasks(spark, data_root, small_shar
     t = JobContext(spark, folder).t
     tasks = plays.play_tasks(t.play_feed, t.game_pages)
     assert tasks > 4 and jobs.wide_play_log(spark, folder).rdd.getNumPartitions() == tasks
+
+
+def test_stored_play_log_is_written_by_many_tasks(spark, data_root, small_shares):
+    stored = JobContext(spark, os.path.join(data_root, "sf0.01"), store_plays=True).plays
+    assert len(stored.inputFiles()) > 4
