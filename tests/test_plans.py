@@ -8,6 +8,7 @@ import pytest
 from courtbook.operators import plays
 from courtbook.plans import jobs
 from courtbook.plans.context import JobContext
+from courtbook.sources import sinks
 
 JOBS = ["team_report", "player_report", "plus_minus", "playing_time", "lineup_plus_minus", "score_timeline",
         "second_chance_points", "game_results", "team_standings", "player_range_totals", "assist_pairs",
@@ -59,3 +60,11 @@ def test_wide_play_log_is_not_merged_into_few_tasks(spark, data_root, small_shar
 def test_stored_play_log_is_written_by_many_tasks(spark, data_root, small_shares):
     stored = JobContext(spark, os.path.join(data_root, "sf0.01"), store_plays=True).plays
     assert len(stored.inputFiles()) > 4
+
+
+def test_game_days_are_written_by_many_tasks(spark, tmp_path):
+    rows = spark.createDataFrame([(f"G{k}", k % 40) for k in range(400)], "game_id string, day int")
+    writers = rows.select("game_id", "day")
+    sinks.replace_partitions(spark, writers, f"{tmp_path}/days", "day", ["game_id"])
+    files = [os.path.basename(f) for f in spark.read.parquet(f"{tmp_path}/days").inputFiles()]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 10
