@@ -68,3 +68,10 @@ def test_game_days_are_written_by_many_tasks(spark, tmp_path):
     sinks.replace_partitions(spark, writers, f"{tmp_path}/days", "day", ["game_id"])
     files = [os.path.basename(f) for f in spark.read.parquet(f"{tmp_path}/days").inputFiles()]
     assert len(files) == 40 and len({name.split("-")[1] for name in files}) > 10
+
+
+def test_corrections_share_games_among_many_tasks(spark, data_root, small_shares):
+    folder = os.path.join(data_root, "sf0.001")
+    tasks = plays.play_tasks(JobContext(spark, folder).t.play_feed)
+    plan = jobs.postgame_corrections(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 4 and len(re.findall(rf"hashpartitioning\(.*, {tasks}\), REPARTITION_BY_NUM", plan)) == 3
