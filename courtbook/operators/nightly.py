@@ -83,7 +83,7 @@ def event_states(messages: DataFrame, snapshots: DataFrame, schedule: DataFrame)
         "game_id", F.col("tab").alias("period"), "event_no", "run_day", F.lit(0).alias("source"), *PG.cell_texts(F.col("texts")),
         (F.col("texts").isNull() | (F.size("texts") == 3)).alias("cell_ok"), PG.page_date(F.col("date_text")).alias("page_day"))
     from_pages = from_pages.withColumnsRenamed({"home": "home_text", "away": "away_text"})
-    raw = from_feed.unionByName(from_pages).repartition("game_id")
+    raw = from_feed.unionByName(from_pages).repartition(P.play_tasks(messages, snapshots), "game_id")
     newest = F.max(F.struct("source", "home_text", "clock", "away_text", "cell_ok", "page_day")).alias("s")
     raw = raw.groupBy("game_id", "period", "event_no", "run_day").agg(newest).select("game_id", "period", "event_no", "run_day", "s.*")
     parsed = P.attach_teams(P.parse_raw_plays(raw, cell_ok="cell_ok"), schedule)
@@ -137,7 +137,9 @@ def update(spark: SparkSession, root: str, play_feed: DataFrame, game_pages: Dat
     """Bring the store up to the end of local day ``until``, which must be over (default: all that has arrived)."""
     done = last_day(spark, root)
     since = done + dt.timedelta(days=1) if done else None
-    messages = materialize(newest_deliveries(_arrived(play_feed, "received_at", since, until), "run_day"), "messages")
+    delivered = _arrived(play_feed, "received_at", since, until)
+    delivered = delivered.repartition(P.play_tasks(delivered), *P.EVENT_KEY)
+    messages = materialize(newest_deliveries(delivered, "run_day"), "messages")
     snapshots = materialize(daily_snapshots(_arrived(game_pages, "fetched_at", since, until)), "snapshots")
     arrived = messages.select("game_id", "run_day").unionByName(snapshots.select("game_id", "run_day"))
     games = materialize(arrived.select("game_id").distinct(), "games")
@@ -146,16 +148,17 @@ def update(spark: SparkSession, root: str, play_feed: DataFrame, game_pages: Dat
         return
     states = materialize(event_states(_stored(spark, f"{root}/messages", messages, games, since),
                                       _stored(spark, f"{root}/snapshots", snapshots, games, since), schedule), "states")
-    changes = materialize(daily_changes(states, since), "changes")
+    tasks = P.play_tasks(states)
+    changes = materialize(daily_changes(states.repartition(tasks, "game_id"), since), "changes")
     changed = materialize(changes.select("game_id").distinct(), "changed")
-    plays = materialize(plays_after(states.join(changed, "game_id", "left_semi")), "plays")
+    plays = materialize(plays_after(states.join(changed, "game_id", "left_semi").repartition(tasks, "game_id")), "plays")
     sinks.write_plays(spark, plays, f"{root}/plays", changed)
     sinks.write_report(spark, team_report(plays, ordered=False, keep_date=True), f"{root}/team_report", changed)
-    sinks.write_report(spark, player_report(plays, ordered=False, keep_date=True), f"{root}/player_report", changed)
+    sinks.write_report(spark, player_report(plays.repartition(tasks, "game_id"), ordered=False, keep_date=True), f"{root}/player_report", changed)
     log = changes.where("added + changed + removed > 0").drop("moved")
     for name, rows in (("messages", messages), ("snapshots", snapshots), ("changes", log)):
         rows = rows.withColumns({"run_from": F.lit(since or dt.date(1970, 1, 1)), "season": season_folder()})
-        (rows.repartition("season").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.repartitionByRange(tasks, "season", "game_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("run_from", "season").parquet(f"{root}/{name}"))
     spark.range(1).select(F.lit(last).alias("until")).write.mode("append").parquet(f"{root}/runs")
     for stored in (messages, snapshots, games, states, changes, changed, plays):

@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from courtbook.operators import plays
+from courtbook.operators import nightly, plays
+from courtbook.operators.upsert import newest_deliveries
 from courtbook.plans import jobs
 from courtbook.plans.context import JobContext
 from courtbook.sources import sinks
@@ -75,3 +76,11 @@ def test_corrections_share_games_among_many_tasks(spark, data_root, small_shares
     tasks = plays.play_tasks(JobContext(spark, folder).t.play_feed)
     plan = jobs.postgame_corrections(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert tasks > 4 and len(re.findall(rf"hashpartitioning\(.*, {tasks}\), REPARTITION_BY_NUM", plan)) == 3
+
+
+def test_event_states_share_games_among_many_tasks(spark, data_root, small_shares):
+    ctx = JobContext(spark, os.path.join(data_root, "sf0.001"))
+    messages = newest_deliveries(nightly._arrived(ctx.t.play_feed, "received_at", None, None), "run_day")
+    snapshots = nightly.daily_snapshots(nightly._arrived(ctx.t.game_pages, "fetched_at", None, None))
+    tasks = plays.play_tasks(messages, snapshots)
+    assert tasks > 4 and nightly.event_states(messages, snapshots, ctx.schedule).rdd.getNumPartitions() == tasks
