@@ -55,8 +55,7 @@ def _arrived(rows: DataFrame, at: str, since: dt.date | None, until: dt.date | N
 def daily_snapshots(game_pages: DataFrame) -> DataFrame:
     """The newest good snapshot of each period page per ``run_day``, parsed."""
     pages = game_pages.where(F.col("tab").isin(*PG.PERIOD_TABS) & PG.good_fetch())
-    newest = pages.groupBy("game_id", "tab", "run_day").agg(F.max(F.struct("fetched_at", "page_id", "html")).alias("p"))
-    return PG.parsed_period_pages(newest.select("game_id", "tab", "run_day", "p.html"))
+    return PG.parsed_period_pages(PG.newest_pages(pages, "tab", "run_day").select("game_id", "tab", "run_day", "html"))
 
 
 def event_states(messages: DataFrame, snapshots: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from courtbook.operators import nightly, plays
 from courtbook.operators.upsert import newest_deliveries
 from courtbook.plans import jobs
 from courtbook.plans.context import JobContext
-from courtbook.sources import sinks
+from courtbook.sources import pages, sinks
 
 JOBS = ["team_report", "player_report", "plus_minus", "playing_time", "lineup_plus_minus", "score_timeline",
         "second_chance_points", "game_results", "team_standings", "player_range_totals", "assist_pairs",
@@ -84,3 +84,14 @@ def test_event_states_share_games_among_many_tasks(spark, data_root, small_share
     snapshots = nightly.daily_snapshots(nightly._arrived(ctx.t.game_pages, "fetched_at", None, None))
     tasks = plays.play_tasks(messages, snapshots)
     assert tasks > 4 and nightly.event_states(messages, snapshots, ctx.schedule).rdd.getNumPartitions() == tasks
+
+
+def test_snapshots_are_dealt_out_before_their_html_is_sorted(spark, monkeypatch):
+    monkeypatch.setattr(pages, "SNAPSHOTS_PER_TASK", 10)
+    rows = [(k, f"G{k % 30}", "1Q", k // 60, 200, f"<html>{k}</html>") for k in range(300)]
+    stored = spark.createDataFrame(rows, "page_id long, game_id string, tab string, fetched_at int, http_status int, html string")
+    chosen = pages.chosen_pages(stored, ["1Q"], spark.createDataFrame([("G0",)], "game_id string"))
+    assert {row["page_id"]: row["html"] for row in chosen.collect()} == {k: f"<html>{k}</html>" for k in range(271, 300)}
+    plan = pages.chosen_pages(stored, ["1Q"])._jdf.queryExecution().executedPlan().toString()
+    exchange, *above = [line for line in reversed(plan.splitlines()) if re.search("Exchange|Sort", line)]
+    assert re.search(r"hashpartitioning\(.*, 30\), REPARTITION_BY_NUM", exchange) and above
