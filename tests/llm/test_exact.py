@@ -59,6 +59,16 @@ def test_ids_and_decoded_text_equal_the_librarys(vocabulary):
         assert own.decode(own.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_packing_merges_words_as_the_library_does(vocabulary):
+    """New words go to the library's model alone, and mixed text made up for the test gets the ids of the whole library."""
+    library = Tokenizer.from_file(vocabulary)
+    texts = ["", "a\0b \0", "<|endoftext|>x it's", "\u0130stanbul \u03a3", "e\u0301 \u0301a", "\u4e2d\u6587 12", "\x1c a\x1cb \x85", "\U0001f600 Na\u00efve!"]
+    rows = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc_id", "text"])
+    found = [np.frombuffer(ids, "<u4").tolist() for _, ids in packing.encoded(iter([rows]), vocabulary)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert packing.LibraryBpe(vocabulary).merge(b"sequences") == library.encode("sequences", add_special_tokens=False).ids
+
+
 def test_pieces_fill_sequences_without_gaps(documents, vocabulary):
     rows = packing.packed_documents(documents, vocabulary, 64).collect()
     sequences, whole = defaultdict(list), Counter()
