@@ -14,7 +14,7 @@ from courtbook.llm.packing import packed_documents
 from courtbook.llm.queries import fold, read, vocabulary
 from courtbook.llm.repeats import remove_repeats
 from courtbook.llm.toxicity import fit_toxicity_grammar, toxicity
-from courtbook.session import materialize
+from courtbook.session import limit_text_batches, materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -25,6 +25,7 @@ PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely clean than toxic, by a grammar learned from the labels."""
+    limit_text_batches(spark)
     grammar = fit_toxicity_grammar(documents, read(spark, sf_dir, "labels"))
     return documents.where(toxicity(F.col("text"), grammar) < 0.5).select(*COLUMNS)
 
@@ -35,6 +36,7 @@ def drop_undetermined(spark: SparkSession, documents: DataFrame, sf_dir: str) ->
     The classifier learns from two of three folds. Documents that score less than nearly all labelled
     ones of the third are in no language that it knows.
     """
+    limit_text_batches(spark)
     held_out = F.coalesce(fold(3) == 1, F.lit(False))
     classifier = fit_language_classifier(documents.where(~held_out))
     least = least_score(documents.where(held_out), classifier)
@@ -48,6 +50,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str)
 
     Of repeated rows, equal in id and text, one stays.
     """
+    limit_text_batches(spark)
     documents = documents.select(*COLUMNS)
     groups = near_duplicate_groups(documents)
     first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct()
@@ -57,6 +60,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of more than fifty words that several of them share."""
+    limit_text_batches(spark)
     cut = remove_repeats(documents, PASSAGE_BYTES, ("doc_id", "lang", "source"), PASSAGE_WORDS)
     text = F.try_validate_utf8(F.col("kept").cast("string"))
     text = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
@@ -65,6 +69,7 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, sf_dir: str
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' tokens in pieces, each with its place in a sequence of 2048."""
+    limit_text_batches(spark)
     return packed_documents(documents, vocabulary("word_bpe_49k.json"))
 
 
